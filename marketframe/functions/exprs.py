@@ -51,6 +51,11 @@ def is_finite(c: str | Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (c != F.lit(_POS_INF)) & (c != F.lit(_NEG_INF))
 
 
+def format_pattern(c: str | Column, pattern: str) -> Column:
+    """Format a number with a decimal pattern (HALF_EVEN on the exact value)."""
+    return F.call_function("format_number", col(c), F.lit(pattern))
+
+
 def round_half_even(c: str | Column, places: int) -> Column:
     """Round half-to-even on the exact binary value, as Python's ``round``.
 
@@ -59,7 +64,7 @@ def round_half_even(c: str | Column, places: int) -> Column:
     """
     c = col(c).cast("double")
     pattern = "0" if places == 0 else "0." + "0" * places
-    return F.when(is_finite(c), F.format_number(c, pattern).cast("double")).otherwise(c)
+    return F.when(is_finite(c), format_pattern(c, pattern).cast("double")).otherwise(c)
 
 
 def strip(c: str | Column) -> Column:

@@ -121,13 +121,16 @@ def classification_report(cm: DataFrame, by: str = "split") -> DataFrame:
     def wavg(a, b):
         return _ratio(F.col(a) * F.col("s0") + F.col(b) * F.col("s1"), tot)
 
+    def row(name, p, r, f, support):
+        return F.struct(F.lit(name).alias("class"), p.alias("precision"), r.alias("recall"), f.alias("f1"),
+                        support.alias("support"))
+
     rows = F.array(
-        F.struct(F.lit("DOWN").alias("class"), F.col("p0").alias("precision"), F.col("r0").alias("recall"),
-                 F.col("f0").alias("f1"), F.col("s0").alias("support")),
-        F.struct(F.lit("UP"), F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-        F.struct(F.lit("macro avg"), (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, tot),
-        F.struct(F.lit("weighted avg"), wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), tot),
+        row("DOWN", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("UP", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, tot),
+        row("weighted avg", wavg("p0", "p1"), wavg("r0", "r1"), wavg("f0", "f1"), tot),
     )
     e = s.select(by, F.explode(rows).alias("r"))
     return e.select(by, "r.class", "r.precision", "r.recall", "r.f1", F.col("r.support").cast("bigint").alias("support"))

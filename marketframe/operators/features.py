@@ -8,12 +8,12 @@ therefore shuffles the bars exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import BAR_COLUMNS, DEAD_ZONE, FEATURE_COLUMNS, FORWARD_DAYS, INT_FEATURES
 from marketframe.functions.exprs import is_finite, round_half_even
-from marketframe.operators.indicators import all_window_indicators, forward_label, with_position
+from marketframe.operators.indicators import with_indicators
 from marketframe.operators.recurrences import add_recurrences
 from marketframe.operators.regime import REGIME_COLUMNS, attach_regime, latest_market_regime, market_of, market_regime
 from marketframe.sources.bars import min_history, trailing_period
@@ -21,20 +21,13 @@ from marketframe.sources.bars import min_history, trailing_period
 PANEL_COLUMNS = [*BAR_COLUMNS, *FEATURE_COLUMNS, "label"]
 
 
-def _with_history_count(bars: DataFrame, min_bars: int) -> DataFrame:
-    counted = bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("ticker")))
-    return counted.filter(F.col("_n") >= min_bars)
-
-
 def feature_rows(bars: DataFrame, index_bars: DataFrame, mode: str = "india", min_bars: int = 60) -> DataFrame:
     """Every bar of tickers with at least ``min_bars`` bars, with features and label.
 
     Nothing is dropped yet; ``_error`` names a failed ticker's problem.
     """
-    b = _with_history_count(bars, min_bars)
-    b = with_position(b)
-    b = all_window_indicators(b)
-    b = forward_label(b, FORWARD_DAYS, DEAD_ZONE * 100)
+    b = with_indicators(bars, label=True, horizon=FORWARD_DAYS, dead_zone_pct=DEAD_ZONE * 100)
+    b = b.filter(F.col("_n") >= min_bars)
     b = add_recurrences(b)
     b = attach_regime(b, market_regime(index_bars), mode)
     return b
@@ -160,9 +153,7 @@ def latest_features(bars: DataFrame, index_bars: DataFrame, as_of="2025-12-31",
     come from the latest index values of the ticker's own market.
     """
     cut = trailing_period(bars, as_of, months)
-    b = _with_history_count(cut, min_bars)
-    b = with_position(b)
-    b = all_window_indicators(b)
+    b = with_indicators(cut).filter(F.col("_n") >= min_bars)
     b = add_recurrences(b)
     last = b.filter((F.col("_r") == F.col("_n")) & (F.col("close") > 0))
     latest = latest_market_regime(index_bars, as_of)

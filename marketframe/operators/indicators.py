@@ -1,17 +1,25 @@
 """Technical indicators expressed as Spark window functions.
 
-Every frame counts rows (bars), not calendar days. All functions take a bars
+Every frame counts rows (bars), not calendar days. Indicators take a bars
 DataFrame (``ticker, date, open, high, low, close, volume``) and add columns.
-They share one window specification, partitioned by ticker and ordered by
-date, so any combination of them plans a single exchange of the bars.
 
-Values are NULL until their frame holds enough bars; the 1-based position of
-a bar in its ticker's history, ``_r``, carries that warm-up rule.
+All indicators share one window specification (ticker partitions in date
+order), so they plan a single exchange of the bars. To keep the number of
+(non-codegen) Window operators small, each indicator is declared as stages:
+stage 1 holds window functions over the raw bar columns, stage 3 window
+functions over stage-2 row expressions, stage 5 over stage-4 expressions;
+even stages are plain projections. Any set of indicators then runs as at
+most three Window operators, however many columns it adds.
+
+Values are NULL until their frame holds enough bars; ``_r``, the bar's
+1-based position in its ticker's history, carries that warm-up rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.exprs import EPS, fdiv
@@ -31,173 +39,256 @@ def running():
     return by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _pos():
+def whole():
+    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def c(name: str) -> Column:
+    return F.col(name)
+
+
+def pos() -> Column:
     return F.col("_r")
 
 
+# Base window columns every indicator may use.
+BASE = {
+    "_r": lambda: F.row_number().over(by_ticker()),
+    "_n": lambda: F.count(F.lit(1)).over(whole()),
+}
+
+# An indicator is a list of stages; each maps a column name to a function
+# building its expression from columns of earlier stages.
+Stages = list[dict[str, Callable[[], Column]]]
+
+
+def _candle() -> Stages:
+    return [{}, {
+        "high_low_range": lambda: fdiv(c("high") - c("low"), "close") * 100,
+        "close_to_high_ratio": lambda: fdiv("close", "high"),
+    }]
+
+
+def _sma() -> Stages:
+    return [{
+        "_m20": lambda: F.avg("close").over(frame(20)),
+        "_m50": lambda: F.avg("close").over(frame(50)),
+    }, {
+        "sma_20": lambda: F.when(pos() >= 20, fdiv("_m20", "close")),
+        "sma_50": lambda: F.when(pos() >= 50, fdiv("_m50", "close")),
+        "sma_cross": lambda: F.when((pos() >= 50) & (c("_m20") > c("_m50")), 1).otherwise(0).cast("int"),
+    }]
+
+
+def _bollinger(n: int = 20, k: float = 2.0) -> Stages:
+    def up():
+        return c("_bm") + k * c("_bsd")
+
+    def lo():
+        return c("_bm") - k * c("_bsd")
+
+    return [{
+        "_bm": lambda: F.avg("close").over(frame(n)),
+        "_bsd": lambda: F.stddev_pop("close").over(frame(n)),
+    }, {
+        "bb_lower": lambda: F.when(pos() >= n, fdiv(lo(), "close")),
+        "bb_middle": lambda: F.when(pos() >= n, fdiv("_bm", "close")),
+        "bb_upper": lambda: F.when(pos() >= n, fdiv(up(), "close")),
+        "bb_width": lambda: F.when(pos() >= n, fdiv(up(), "close") - fdiv(lo(), "close")),
+        "price_above_bb": lambda: F.when((pos() >= n) & (c("close") > up()), 1)
+        .when((pos() >= n) & (c("close") < lo()), -1).otherwise(0).cast("int"),
+    }]
+
+
+def _momentum(periods=(5, 10, 20)) -> Stages:
+    first = {f"_c_lag{n}": (lambda n=n: F.lag("close", n).over(by_ticker())) for n in periods}
+    second = {
+        f"price_momentum_{n}d": (lambda n=n: F.when(pos() > n, (fdiv("close", f"_c_lag{n}") - 1) * 100))
+        for n in periods
+    }
+    return [first, second]
+
+
+def _volume_momentum(n: int = 5) -> Stages:
+    return [
+        {f"_v_lag{n}": lambda: F.lag("volume", n).over(by_ticker())},
+        {f"volume_momentum_{n}d": lambda: F.when(pos() > n, (fdiv("volume", f"_v_lag{n}") - 1) * 100)},
+    ]
+
+
+def _volatility(short: int = 20, long: int = 60) -> Stages:
+    return [
+        {"_c_lag1": lambda: F.lag("close", 1).over(by_ticker())},
+        {"_ret": lambda: F.when(pos() >= 2, fdiv("close", "_c_lag1") - 1)},
+        {
+            "_vol_s": lambda: F.stddev_samp("_ret").over(frame(short)),
+            "_vol_l": lambda: F.stddev_samp("_ret").over(frame(long)),
+        },
+        {
+            "volatility_20d": lambda: F.when(pos() >= short + 1, c("_vol_s") * 100),
+            "volatility_ratio": lambda: F.when(pos() >= long + 1,
+                                               fdiv(c("_vol_s") * 100, c("_vol_l") * 100 + EPS)),
+        },
+    ]
+
+
+def _volume_ratio(n: int = 20) -> Stages:
+    return [
+        {"_vm20": lambda: F.avg("volume").over(frame(n))},
+        {f"volume_ratio_{n}d": lambda: F.when(pos() >= n, fdiv("volume", c("_vm20") + EPS))},
+    ]
+
+
+def _stochastic(n: int = 14, smooth_k: int = 3, smooth_d: int = 3) -> Stages:
+    return [
+        {"_lo14": lambda: F.min("low").over(frame(n)), "_hi14": lambda: F.max("high").over(frame(n))},
+        {"_raw": lambda: F.when((pos() >= n) & (c("_hi14") != c("_lo14")),
+                                fdiv((c("close") - c("_lo14")) * 100, c("_hi14") - c("_lo14")))},
+        {"_k_n": lambda: F.count("_raw").over(frame(smooth_k)), "_k_m": lambda: F.avg("_raw").over(frame(smooth_k))},
+        {"stochastic_k": lambda: F.when(c("_k_n") == smooth_k, c("_k_m"))},
+        {"_d_n": lambda: F.count("stochastic_k").over(frame(smooth_d)),
+         "_d_m": lambda: F.avg("stochastic_k").over(frame(smooth_d))},
+        {"stochastic_d": lambda: F.when(c("_d_n") == smooth_d, c("_d_m"))},
+    ]
+
+
+def _vwap(n: int = 20) -> Stages:
+    def tpv():
+        return (c("high") + c("low") + c("close")) / 3 * c("volume")
+
+    return [
+        {"_tpv20": lambda: F.sum(tpv()).over(frame(n)), "_v20": lambda: F.sum("volume").over(frame(n))},
+        {"_vwap": lambda: fdiv("_tpv20", c("_v20") + EPS)},
+        {},
+        {"vwap_distance": lambda: F.when(pos() >= n, fdiv(c("close") - c("_vwap"), c("_vwap") + EPS) * 100)},
+    ]
+
+
+def _obv(n: int = 20) -> Stages:
+    # The running sum stays in integers, so it is exact at any length.
+    return [
+        {"_c_lag1": lambda: F.lag("close", 1).over(by_ticker())},
+        {"_obv_step": lambda: F.when(pos() == 1, c("volume")).otherwise(
+            F.signum(c("close") - c("_c_lag1")).cast("bigint") * c("volume"))},
+        {"_obv": lambda: F.sum("_obv_step").over(running())},
+        {},
+        {"_obv_m": lambda: F.avg("_obv").over(frame(n))},
+        {"obv_ratio": lambda: F.when(pos() >= n, fdiv("_obv", F.abs(c("_obv_m")) + EPS))},
+    ]
+
+
+def _label(horizon: int = 14, dead_zone_pct: float = 3.0) -> Stages:
+    return [
+        {"_c_lead": lambda: F.lead("close", horizon).over(by_ticker())},
+        {"_fwd": lambda: F.when(c("_c_lead").isNotNull(), fdiv(c("_c_lead") - c("close"), "close") * 100)},
+        {},
+        {"label": lambda: F.when(c("_fwd") > dead_zone_pct, 1).when(c("_fwd") < -dead_zone_pct, 0).cast("int")},
+    ]
+
+
+INDICATORS: dict[str, Callable[[], Stages]] = {
+    "candle_shape": _candle,
+    "sma_features": _sma,
+    "bollinger_bands": _bollinger,
+    "price_momentum": _momentum,
+    "volume_momentum": _volume_momentum,
+    "volatility": _volatility,
+    "volume_ratio": _volume_ratio,
+    "stochastic": _stochastic,
+    "vwap_distance": _vwap,
+    "obv_ratio": _obv,
+}
+
+
+def apply_stages(df: DataFrame, stage_lists: list[Stages], keep_temps: bool = False) -> DataFrame:
+    """Merge the stages of several indicators and apply them level by level."""
+    depth = max([len(s) for s in stage_lists] + [1])
+    merged: list[dict[str, Callable[[], Column]]] = [dict() for _ in range(depth)]
+    for stages in stage_lists:
+        for i, st in enumerate(stages):
+            merged[i].update(st)
+    base = {k: f() for k, f in BASE.items() if k not in df.columns}
+    merged[0] = {**{k: (lambda e=e: e) for k, e in base.items()}, **merged[0]}
+    for st in merged:
+        todo = {k: f() for k, f in st.items() if k not in df.columns}
+        if todo:
+            df = df.withColumns(todo)
+    if not keep_temps:
+        temps = {k for st in merged for k in st if k.startswith("_") and k not in BASE}
+        df = df.drop(*temps)
+    return df
+
+
+def with_indicators(df: DataFrame, names=None, label: bool = False,
+                    horizon: int = 14, dead_zone_pct: float = 3.0) -> DataFrame:
+    """Add the named indicators (all by default) and optionally the forward label."""
+    names = list(INDICATORS) if names is None else list(names)
+    stages = [INDICATORS[n]() for n in names]
+    if label:
+        stages.append(_label(horizon, dead_zone_pct))
+    return apply_stages(df, stages)
+
+
 def with_position(df: DataFrame) -> DataFrame:
-    """Add ``_r``, the bar's 1-based position in its ticker's date order."""
-    if "_r" in df.columns:
-        return df
-    return df.withColumn("_r", F.row_number().over(by_ticker()))
+    """Add ``_r`` (1-based position in date order) and ``_n`` (the ticker's bar count)."""
+    return apply_stages(df, [])
 
 
 def candle_shape(df: DataFrame) -> DataFrame:
     """Bar range as a percentage of close, and close over high."""
-    return df.withColumns({
-        "high_low_range": fdiv(F.col("high") - F.col("low"), "close") * 100,
-        "close_to_high_ratio": fdiv("close", "high"),
-    })
+    return with_indicators(df, ["candle_shape"])
 
 
 def sma_features(df: DataFrame) -> DataFrame:
     """20- and 50-bar mean close over close, and the fast-above-slow state."""
-    df = with_position(df)
-    m20 = F.avg("close").over(frame(20))
-    m50 = F.avg("close").over(frame(50))
-    df = df.withColumns({"_m20": m20, "_m50": m50})
-    return df.withColumns({
-        "sma_20": F.when(_pos() >= 20, fdiv("_m20", "close")),
-        "sma_50": F.when(_pos() >= 50, fdiv("_m50", "close")),
-        "sma_cross": F.when((_pos() >= 50) & (F.col("_m20") > F.col("_m50")), 1).otherwise(0).cast("int"),
-    }).drop("_m20", "_m50")
-
-
-def bollinger_bands(df: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
-    """Bands of mean +/- k population deviations over close, and the close's side."""
-    df = with_position(df)
-    df = df.withColumns({
-        "_bm": F.avg("close").over(frame(n)),
-        "_bsd": F.stddev_pop("close").over(frame(n)),
-    })
-    up = F.col("_bm") + k * F.col("_bsd")
-    lo = F.col("_bm") - k * F.col("_bsd")
-    ready = _pos() >= n
-    df = df.withColumns({
-        "bb_lower": F.when(ready, fdiv(lo, "close")),
-        "bb_middle": F.when(ready, fdiv("_bm", "close")),
-        "bb_upper": F.when(ready, fdiv(up, "close")),
-        "price_above_bb": F.when(ready & (F.col("close") > up), 1)
-        .when(ready & (F.col("close") < lo), -1)
-        .otherwise(0)
-        .cast("int"),
-    })
-    return df.withColumn("bb_width", F.col("bb_upper") - F.col("bb_lower")).drop("_bm", "_bsd")
+    return with_indicators(df, ["sma_features"])
+
+
+def bollinger_bands(df: DataFrame) -> DataFrame:
+    """Bands of mean +/- 2 population deviations over close, and the close's side."""
+    return with_indicators(df, ["bollinger_bands"])
 
 
 def price_momentum(df: DataFrame, periods=(5, 10, 20)) -> DataFrame:
     """Percentage change of close over the last n bars."""
-    df = with_position(df)
-    return df.withColumns({
-        f"price_momentum_{n}d": F.when(_pos() > n, (fdiv("close", F.lag("close", n).over(by_ticker())) - 1) * 100)
-        for n in periods
-    })
-
-
-def volume_momentum(df: DataFrame, n: int = 5) -> DataFrame:
-    """Percentage change of volume over n bars; a zero base gives Infinity."""
-    df = with_position(df)
-    return df.withColumn(
-        f"volume_momentum_{n}d",
-        F.when(_pos() > n, (fdiv("volume", F.lag("volume", n).over(by_ticker())) - 1) * 100),
-    )
-
-
-def volatility(df: DataFrame, short: int = 20, long: int = 60) -> DataFrame:
-    """Sample deviation of daily returns (x100) and its short/long ratio."""
-    df = with_position(df)
-    df = df.withColumn("_ret", F.when(_pos() >= 2, fdiv("close", F.lag("close", 1).over(by_ticker())) - 1))
-    df = df.withColumns({
-        "volatility_20d": F.when(_pos() >= short + 1, F.stddev_samp("_ret").over(frame(short)) * 100),
-        "_vol_long": F.when(_pos() >= long + 1, F.stddev_samp("_ret").over(frame(long)) * 100),
-    })
-    return df.withColumn(
-        "volatility_ratio",
-        F.when(_pos() >= long + 1, fdiv("volatility_20d", F.col("_vol_long") + EPS)),
-    ).drop("_ret", "_vol_long")
-
-
-def volume_ratio(df: DataFrame, n: int = 20) -> DataFrame:
-    """Volume over its n-bar mean."""
-    df = with_position(df)
-    return df.withColumn(
-        f"volume_ratio_{n}d",
-        F.when(_pos() >= n, fdiv("volume", F.avg("volume").over(frame(n)) + EPS)),
-    )
-
-
-def stochastic(df: DataFrame, n: int = 14, smooth_k: int = 3, smooth_d: int = 3) -> DataFrame:
-    """Smoothed stochastic oscillator %K and %D."""
-    df = with_position(df)
-    df = df.withColumns({"_lo": F.min("low").over(frame(n)), "_hi": F.max("high").over(frame(n))})
-    df = df.withColumn(
-        "_raw",
-        F.when((_pos() >= n) & (F.col("_hi") != F.col("_lo")),
-               fdiv((F.col("close") - F.col("_lo")) * 100, F.col("_hi") - F.col("_lo"))),
-    )
-    df = df.withColumn(
-        "stochastic_k",
-        F.when(F.count("_raw").over(frame(smooth_k)) == smooth_k, F.avg("_raw").over(frame(smooth_k))),
-    )
-    df = df.withColumn(
-        "stochastic_d",
-        F.when(F.count("stochastic_k").over(frame(smooth_d)) == smooth_d,
-               F.avg("stochastic_k").over(frame(smooth_d))),
-    )
-    return df.drop("_lo", "_hi", "_raw")
-
-
-def vwap_distance(df: DataFrame, n: int = 20) -> DataFrame:
-    """Percentage distance of close from the rolling volume-weighted price."""
-    df = with_position(df)
-    tpv = (F.col("high") + F.col("low") + F.col("close")) / 3 * F.col("volume")
-    df = df.withColumn("_tpv", tpv)
-    vwap = fdiv(F.sum("_tpv").over(frame(n)), F.sum("volume").over(frame(n)) + EPS)
-    df = df.withColumn("_vwap", vwap)
-    return df.withColumn(
-        "vwap_distance",
-        F.when(_pos() >= n, fdiv(F.col("close") - F.col("_vwap"), F.col("_vwap") + EPS) * 100),
-    ).drop("_tpv", "_vwap")
-
-
-def obv_ratio(df: DataFrame, n: int = 20) -> DataFrame:
-    """On-balance volume over the magnitude of its n-bar mean.
-
-    The running sum is kept in integers, so it is exact at any length.
-    """
-    df = with_position(df)
-    step = F.when(_pos() == 1, F.col("volume")).otherwise(
-        F.signum(F.col("close") - F.lag("close", 1).over(by_ticker())).cast("bigint") * F.col("volume")
-    )
-    df = df.withColumn("_obv_step", step)
-    df = df.withColumn("_obv", F.sum("_obv_step").over(running()))
-    return df.withColumn(
-        "obv_ratio",
-        F.when(_pos() >= n, fdiv("_obv", F.abs(F.avg("_obv").over(frame(n))) + EPS)),
-    ).drop("_obv_step", "_obv")
+    return apply_stages(df, [_momentum(periods)])
 
 
-def forward_label(df: DataFrame, horizon: int = 14, dead_zone_pct: float = 3.0) -> DataFrame:
-    """UP (1) or DOWN (0) by the forward return; NULL inside the dead zone.
+def volume_momentum(df: DataFrame) -> DataFrame:
+    """Percentage change of volume over 5 bars; a zero base gives Infinity."""
+    return with_indicators(df, ["volume_momentum"])
 
-    Each ticker's last ``horizon`` bars have no forward close and get NULL.
-    """
-    ahead = F.lead("close", horizon).over(by_ticker())
-    df = df.withColumn("_fwd", F.when(ahead.isNotNull(), fdiv(ahead - F.col("close"), "close") * 100))
-    return df.withColumn(
-        "label",
-        F.when(F.col("_fwd") > dead_zone_pct, 1).when(F.col("_fwd") < -dead_zone_pct, 0).cast("int"),
-    ).drop("_fwd")
 
+def volatility(df: DataFrame) -> DataFrame:
+    """Sample deviation of daily returns (x100) and its 20/60 ratio."""
+    return with_indicators(df, ["volatility"])
 
-WINDOW_INDICATORS = [
-    candle_shape, sma_features, bollinger_bands, price_momentum, volume_momentum,
-    volatility, volume_ratio, stochastic, vwap_distance, obv_ratio,
-]
 
+def volume_ratio(df: DataFrame) -> DataFrame:
+    """Volume over its 20-bar mean."""
+    return with_indicators(df, ["volume_ratio"])
 
-def all_window_indicators(df: DataFrame) -> DataFrame:
-    df = with_position(df)
-    for f in WINDOW_INDICATORS:
-        df = f(df)
-    return df
+
+def stochastic(df: DataFrame) -> DataFrame:
+    """Smoothed stochastic oscillator %K and %D (14, 3, 3)."""
+    return with_indicators(df, ["stochastic"])
+
+
+def vwap_distance(df: DataFrame) -> DataFrame:
+    """Percentage distance of close from the rolling 20-bar volume-weighted price."""
+    return with_indicators(df, ["vwap_distance"])
+
+
+def obv_ratio(df: DataFrame) -> DataFrame:
+    """On-balance volume over the magnitude of its 20-bar mean."""
+    return with_indicators(df, ["obv_ratio"])
+
+
+def forward_label(df: DataFrame, horizon: int = 14, dead_zone_pct: float = 3.0) -> DataFrame:
+    """UP (1) or DOWN (0) by the forward return; NULL inside the dead zone and
+    for each ticker's last ``horizon`` bars."""
+    return apply_stages(df, [_label(horizon, dead_zone_pct)])
+
+
+def all_window_indicators(df: DataFrame, label: bool = False) -> DataFrame:
+    return with_indicators(df, label=label)

@@ -62,7 +62,7 @@ def tree_table(model_path: str, spark: SparkSession) -> DataFrame:
         "treeID", "tree_weight", F.col("nodeData.id").alias("id"), F.col("nodeData.prediction").alias("prediction"),
         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"),
         F.col("nodeData.split.featureIndex").alias("feature"),
-        F.element_at("nodeData.split.leftCategoriesOrThreshold", 1).alias("threshold"),
+        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
     )
 
 

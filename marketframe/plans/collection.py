@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import ingest
 from marketframe.plans import inputs as inp
-from marketframe.sources.tables import table_path
 from marketframe.streaming import collect
 
 # Default instant at which a collection run is taken to have stopped.
@@ -18,7 +17,7 @@ STOP_AT = dt.datetime(2025, 9, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 def collect_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest all landed bars not yet processed, write the ledger, return the bars table."""
     out = inp.data_work_dir(spark, base_dir, "collection")
-    bars = collect.collect_bars(spark, table_path(base_dir, "bar_landing"), out, f"{out}/checkpoint")
+    bars = collect.collect_bars(spark, base_dir, out, f"{out}/checkpoint", file_glob="bar_landing*.parquet")
     collect.write_ledger(inp.tickers(spark, base_dir), bars, out)
     return bars
 

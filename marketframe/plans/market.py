@@ -22,7 +22,7 @@ KEY = ["ticker", "date"]
 
 
 def _indicator(spark, base_dir, fn, cols) -> DataFrame:
-    return fn(ind.with_position(inp.bars(spark, base_dir))).select(*KEY, *cols)
+    return fn(inp.bars(spark, base_dir)).select(*KEY, *cols)
 
 
 def candle_shape(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def market_regime(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_regime(spark: SparkSession, base_dir: str, mode: str = "india") -> DataFrame:
-    b = ind.price_momentum(ind.with_position(inp.bars(spark, base_dir)), periods=(20,))
+    b = ind.price_momentum(inp.bars(spark, base_dir), periods=(20,))
     out = reg.attach_regime(b, reg.market_regime(inp.index_bars(spark, base_dir)), mode)
     return out.select(*KEY, "market_return", "sector_return", "vix_level", "relative_strength")
 

@@ -55,17 +55,20 @@ def _process_batch(out_dir: str):
     return run
 
 
-def collect_bars(spark: SparkSession, landing_path: str, out_dir: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every landed file not yet processed, then refresh the ledger.
+def collect_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
+                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest every landed file of ``landing_dir`` not yet processed.
 
+    ``file_glob`` restricts the files read (for example ``bar_landing*.parquet``).
     Returns the bars table. Stopping and restarting at any point, or running
     again over the same input, yields the same table.
     """
     reader = spark.readStream.schema(SCHEMAS["bar_landing"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_path)
+    stream = reader.parquet(landing_dir)
     q = (
         stream.writeStream.foreachBatch(_process_batch(out_dir))
         .option("checkpointLocation", checkpoint)

@@ -67,13 +67,16 @@ def _merge_batch(out_dir: str, n: int):
     return run
 
 
-def recent_searches_stream(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str, n: int = 5,
-                           max_files_per_trigger: int | None = None, dedup_delay: str = "1 hour") -> DataFrame:
-    """Process every search event not yet read and return the per-user list."""
+def recent_searches_stream(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, n: int = 5,
+                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                           dedup_delay: str = "1 hour") -> DataFrame:
+    """Process every search event file of ``log_dir`` not yet read; return the per-user list."""
     reader = spark.readStream.schema(SCHEMAS["search_log"])
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(log_path)
+    events = reader.parquet(log_dir)
     once = events.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["event_id"])
     picked = once.filter(F.col("ticker").isNotNull())
     latest = picked.groupBy("user_id", "ticker").agg(F.max("ts").alias("last_ts"))

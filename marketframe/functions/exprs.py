@@ -33,7 +33,8 @@ def fdiv(x: str | Column, y: str | Column) -> Column:
     """Divide with x/0 = +/-Infinity by the sign of x and 0/0 = NULL."""
     x, y = col(x).cast("double"), col(y).cast("double")
     return (
-        F.when(y != 0, x / y)
+        F.when(x.isNull() | y.isNull(), F.lit(None).cast("double"))
+        .when(y != 0, x / y)
         .when(x > 0, F.lit(_POS_INF))
         .when(x < 0, F.lit(_NEG_INF))
         .otherwise(F.lit(None).cast("double"))

@@ -20,8 +20,12 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
+def _expand(text: str) -> str:
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: _expand(_text("_" + m.group(1)).strip()), text)
+
+
 def load(name: str) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: _text("_" + m.group(1)).strip(), _text(name))
+    return _expand(_text(name))
 
 
 def all_sql() -> dict[str, str]:

@@ -41,6 +41,14 @@ def fdiv(x: str | Column, y: str | Column) -> Column:
     )
 
 
+def sql_fdiv(x: str, y: str) -> str:
+    """SQL text of ``fdiv`` for two SQL expressions."""
+    return (f"(CASE WHEN ({x}) IS NULL OR ({y}) IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"WHEN ({y}) <> 0 THEN CAST({x} AS DOUBLE) / ({y}) "
+            f"WHEN ({x}) > 0 THEN CAST('Infinity' AS DOUBLE) "
+            f"WHEN ({x}) < 0 THEN CAST('-Infinity' AS DOUBLE) END)")
+
+
 def nan_to_null(c: str | Column) -> Column:
     c = col(c)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))

@@ -5,11 +5,11 @@ DataFrame (``ticker, date, open, high, low, close, volume``) and add columns.
 
 All indicators share one window specification (ticker partitions in date
 order), so they plan a single exchange of the bars. To keep the number of
-(non-codegen) Window operators small, each indicator is declared as stages:
-stage 1 holds window functions over the raw bar columns, stage 3 window
-functions over stage-2 row expressions, stage 5 over stage-4 expressions;
-even stages are plain projections. Any set of indicators then runs as at
-most three Window operators, however many columns it adds.
+Window operators small, each indicator is declared as stages: even stages
+hold window functions (over bar columns or earlier results), odd stages plain
+row expressions. Any set of indicators then runs as at most three Window
+operators, however many columns it adds. Expressions are written as Spark
+SQL text, so a whole stage is one ``selectExpr`` call.
 
 Values are NULL until their frame holds enough bars; ``_r``, the bar's
 1-based position in its ticker's history, carries that warm-up rule.
@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Window
 
-from marketframe.functions.exprs import EPS, fdiv
+from marketframe.functions.exprs import EPS, sql_fdiv
+
+W = "PARTITION BY ticker ORDER BY date"
 
 
 def by_ticker():
@@ -30,80 +31,67 @@ def by_ticker():
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def frame(n: int):
-    """The last ``n`` rows up to and including the current one."""
-    return by_ticker().rowsBetween(-(n - 1), Window.currentRow)
-
-
-def running():
-    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def whole():
-    return by_ticker().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def c(name: str) -> Column:
-    return F.col(name)
+def over_last(n: int) -> str:
+    """The window clause of the last ``n`` rows up to the current one."""
+    return f"OVER ({W} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
 
 
-def pos() -> Column:
-    return F.col("_r")
-
+RUNNING = f"OVER ({W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+WHOLE = f"OVER ({W} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+ORDERED = f"OVER ({W})"
 
 # Base window columns every indicator may use.
 BASE = {
-    "_r": lambda: F.row_number().over(by_ticker()),
-    "_n": lambda: F.count(F.lit(1)).over(whole()),
+    "_r": f"row_number() {ORDERED}",
+    "_n": f"count(1) {WHOLE}",
 }
 
-# An indicator is a list of stages; each maps a column name to a function
-# building its expression from columns of earlier stages.
-Stages = list[dict[str, Callable[[], Column]]]
+# An indicator is a list of stages; each maps a column name to its SQL
+# expression over columns of earlier stages.
+Stages = list[dict[str, str]]
+
+
+def _when_ready(n: int, expr: str, op: str = ">=") -> str:
+    return f"CASE WHEN _r {op} {n} THEN {expr} END"
 
 
 def _candle() -> Stages:
     return [{}, {
-        "high_low_range": lambda: fdiv(c("high") - c("low"), "close") * 100,
-        "close_to_high_ratio": lambda: fdiv("close", "high"),
+        "high_low_range": f"{sql_fdiv('high - low', 'close')} * 100",
+        "close_to_high_ratio": sql_fdiv("close", "high"),
     }]
 
 
 def _sma() -> Stages:
     return [{
-        "_m20": lambda: F.avg("close").over(frame(20)),
-        "_m50": lambda: F.avg("close").over(frame(50)),
+        "_m20": f"avg(close) {over_last(20)}",
+        "_m50": f"avg(close) {over_last(50)}",
     }, {
-        "sma_20": lambda: F.when(pos() >= 20, fdiv("_m20", "close")),
-        "sma_50": lambda: F.when(pos() >= 50, fdiv("_m50", "close")),
-        "sma_cross": lambda: F.when((pos() >= 50) & (c("_m20") > c("_m50")), 1).otherwise(0).cast("int"),
+        "sma_20": _when_ready(20, sql_fdiv("_m20", "close")),
+        "sma_50": _when_ready(50, sql_fdiv("_m50", "close")),
+        "sma_cross": "CAST(CASE WHEN _r >= 50 AND _m20 > _m50 THEN 1 ELSE 0 END AS INT)",
     }]
 
 
 def _bollinger(n: int = 20, k: float = 2.0) -> Stages:
-    def up():
-        return c("_bm") + k * c("_bsd")
-
-    def lo():
-        return c("_bm") - k * c("_bsd")
-
+    up, lo = f"(_bm + {k} * _bsd)", f"(_bm - {k} * _bsd)"
     return [{
-        "_bm": lambda: F.avg("close").over(frame(n)),
-        "_bsd": lambda: F.stddev_pop("close").over(frame(n)),
+        "_bm": f"avg(close) {over_last(n)}",
+        "_bsd": f"stddev_pop(close) {over_last(n)}",
     }, {
-        "bb_lower": lambda: F.when(pos() >= n, fdiv(lo(), "close")),
-        "bb_middle": lambda: F.when(pos() >= n, fdiv("_bm", "close")),
-        "bb_upper": lambda: F.when(pos() >= n, fdiv(up(), "close")),
-        "bb_width": lambda: F.when(pos() >= n, fdiv(up(), "close") - fdiv(lo(), "close")),
-        "price_above_bb": lambda: F.when((pos() >= n) & (c("close") > up()), 1)
-        .when((pos() >= n) & (c("close") < lo()), -1).otherwise(0).cast("int"),
+        "bb_lower": _when_ready(n, sql_fdiv(lo, "close")),
+        "bb_middle": _when_ready(n, sql_fdiv("_bm", "close")),
+        "bb_upper": _when_ready(n, sql_fdiv(up, "close")),
+        "bb_width": _when_ready(n, f"{sql_fdiv(up, 'close')} - {sql_fdiv(lo, 'close')}"),
+        "price_above_bb": f"CAST(CASE WHEN _r >= {n} AND close > {up} THEN 1 "
+                          f"WHEN _r >= {n} AND close < {lo} THEN -1 ELSE 0 END AS INT)",
     }]
 
 
 def _momentum(periods=(5, 10, 20)) -> Stages:
-    first = {f"_c_lag{n}": (lambda n=n: F.lag("close", n).over(by_ticker())) for n in periods}
+    first = {f"_c_lag{n}": f"lag(close, {n}) {ORDERED}" for n in periods}
     second = {
-        f"price_momentum_{n}d": (lambda n=n: F.when(pos() > n, (fdiv("close", f"_c_lag{n}") - 1) * 100))
+        f"price_momentum_{n}d": _when_ready(n, f"({sql_fdiv('close', f'_c_lag{n}')} - 1) * 100", ">")
         for n in periods
     }
     return [first, second]
@@ -111,78 +99,71 @@ def _momentum(periods=(5, 10, 20)) -> Stages:
 
 def _volume_momentum(n: int = 5) -> Stages:
     return [
-        {f"_v_lag{n}": lambda: F.lag("volume", n).over(by_ticker())},
-        {f"volume_momentum_{n}d": lambda: F.when(pos() > n, (fdiv("volume", f"_v_lag{n}") - 1) * 100)},
+        {f"_v_lag{n}": f"lag(volume, {n}) {ORDERED}"},
+        {f"volume_momentum_{n}d": _when_ready(n, f"({sql_fdiv('volume', f'_v_lag{n}')} - 1) * 100", ">")},
     ]
 
 
 def _volatility(short: int = 20, long: int = 60) -> Stages:
     return [
-        {"_c_lag1": lambda: F.lag("close", 1).over(by_ticker())},
-        {"_ret": lambda: F.when(pos() >= 2, fdiv("close", "_c_lag1") - 1)},
+        {"_c_lag1": f"lag(close, 1) {ORDERED}"},
+        {"_ret": _when_ready(2, f"{sql_fdiv('close', '_c_lag1')} - 1")},
         {
-            "_vol_s": lambda: F.stddev_samp("_ret").over(frame(short)),
-            "_vol_l": lambda: F.stddev_samp("_ret").over(frame(long)),
+            "_vol_s": f"stddev_samp(_ret) {over_last(short)}",
+            "_vol_l": f"stddev_samp(_ret) {over_last(long)}",
         },
         {
-            "volatility_20d": lambda: F.when(pos() >= short + 1, c("_vol_s") * 100),
-            "volatility_ratio": lambda: F.when(pos() >= long + 1,
-                                               fdiv(c("_vol_s") * 100, c("_vol_l") * 100 + EPS)),
+            "volatility_20d": _when_ready(short + 1, "_vol_s * 100"),
+            "volatility_ratio": _when_ready(long + 1, sql_fdiv("_vol_s * 100", f"_vol_l * 100 + {EPS}")),
         },
     ]
 
 
 def _volume_ratio(n: int = 20) -> Stages:
     return [
-        {"_vm20": lambda: F.avg("volume").over(frame(n))},
-        {f"volume_ratio_{n}d": lambda: F.when(pos() >= n, fdiv("volume", c("_vm20") + EPS))},
+        {"_vm20": f"avg(volume) {over_last(n)}"},
+        {f"volume_ratio_{n}d": _when_ready(n, sql_fdiv("volume", f"_vm20 + {EPS}"))},
     ]
 
 
 def _stochastic(n: int = 14, smooth_k: int = 3, smooth_d: int = 3) -> Stages:
     return [
-        {"_lo14": lambda: F.min("low").over(frame(n)), "_hi14": lambda: F.max("high").over(frame(n))},
-        {"_raw": lambda: F.when((pos() >= n) & (c("_hi14") != c("_lo14")),
-                                fdiv((c("close") - c("_lo14")) * 100, c("_hi14") - c("_lo14")))},
-        {"_k_n": lambda: F.count("_raw").over(frame(smooth_k)), "_k_m": lambda: F.avg("_raw").over(frame(smooth_k))},
-        {"stochastic_k": lambda: F.when(c("_k_n") == smooth_k, c("_k_m"))},
-        {"_d_n": lambda: F.count("stochastic_k").over(frame(smooth_d)),
-         "_d_m": lambda: F.avg("stochastic_k").over(frame(smooth_d))},
-        {"stochastic_d": lambda: F.when(c("_d_n") == smooth_d, c("_d_m"))},
+        {"_lo14": f"min(low) {over_last(n)}", "_hi14": f"max(high) {over_last(n)}"},
+        {"_raw": f"CASE WHEN _r >= {n} AND _hi14 <> _lo14 THEN {sql_fdiv('(close - _lo14) * 100', '_hi14 - _lo14')} END"},
+        {"_k_n": f"count(_raw) {over_last(smooth_k)}", "_k_m": f"avg(_raw) {over_last(smooth_k)}"},
+        {"stochastic_k": f"CASE WHEN _k_n = {smooth_k} THEN _k_m END"},
+        {"_d_n": f"count(stochastic_k) {over_last(smooth_d)}", "_d_m": f"avg(stochastic_k) {over_last(smooth_d)}"},
+        {"stochastic_d": f"CASE WHEN _d_n = {smooth_d} THEN _d_m END"},
     ]
 
 
 def _vwap(n: int = 20) -> Stages:
-    def tpv():
-        return (c("high") + c("low") + c("close")) / 3 * c("volume")
-
     return [
-        {"_tpv20": lambda: F.sum(tpv()).over(frame(n)), "_v20": lambda: F.sum("volume").over(frame(n))},
-        {"_vwap": lambda: fdiv("_tpv20", c("_v20") + EPS)},
+        {"_tpv20": f"sum((high + low + close) / 3 * volume) {over_last(n)}", "_v20": f"sum(volume) {over_last(n)}"},
+        {"_vwap": sql_fdiv("_tpv20", f"_v20 + {EPS}")},
         {},
-        {"vwap_distance": lambda: F.when(pos() >= n, fdiv(c("close") - c("_vwap"), c("_vwap") + EPS) * 100)},
+        {"vwap_distance": _when_ready(n, f"{sql_fdiv('close - _vwap', f'_vwap + {EPS}')} * 100")},
     ]
 
 
 def _obv(n: int = 20) -> Stages:
     # The running sum stays in integers, so it is exact at any length.
     return [
-        {"_c_lag1": lambda: F.lag("close", 1).over(by_ticker())},
-        {"_obv_step": lambda: F.when(pos() == 1, c("volume")).otherwise(
-            F.signum(c("close") - c("_c_lag1")).cast("bigint") * c("volume"))},
-        {"_obv": lambda: F.sum("_obv_step").over(running())},
+        {"_c_lag1": f"lag(close, 1) {ORDERED}"},
+        {"_obv_step": "CASE WHEN _r = 1 THEN volume ELSE CAST(signum(close - _c_lag1) AS BIGINT) * volume END"},
+        {"_obv": f"sum(_obv_step) {RUNNING}"},
         {},
-        {"_obv_m": lambda: F.avg("_obv").over(frame(n))},
-        {"obv_ratio": lambda: F.when(pos() >= n, fdiv("_obv", F.abs(c("_obv_m")) + EPS))},
+        {"_obv_m": f"avg(_obv) {over_last(n)}"},
+        {"obv_ratio": _when_ready(n, sql_fdiv("_obv", f"abs(_obv_m) + {EPS}"))},
     ]
 
 
 def _label(horizon: int = 14, dead_zone_pct: float = 3.0) -> Stages:
     return [
-        {"_c_lead": lambda: F.lead("close", horizon).over(by_ticker())},
-        {"_fwd": lambda: F.when(c("_c_lead").isNotNull(), fdiv(c("_c_lead") - c("close"), "close") * 100)},
+        {"_c_lead": f"lead(close, {horizon}) {ORDERED}"},
+        {"_fwd": f"CASE WHEN _c_lead IS NOT NULL THEN {sql_fdiv('_c_lead - close', 'close')} * 100 END"},
         {},
-        {"label": lambda: F.when(c("_fwd") > dead_zone_pct, 1).when(c("_fwd") < -dead_zone_pct, 0).cast("int")},
+        {"label": f"CAST(CASE WHEN _fwd > {dead_zone_pct} THEN 1 WHEN _fwd < -{dead_zone_pct} THEN 0 END AS INT)"},
     ]
 
 
@@ -203,16 +184,15 @@ INDICATORS: dict[str, Callable[[], Stages]] = {
 def apply_stages(df: DataFrame, stage_lists: list[Stages], keep_temps: bool = False) -> DataFrame:
     """Merge the stages of several indicators and apply them level by level."""
     depth = max([len(s) for s in stage_lists] + [1])
-    merged: list[dict[str, Callable[[], Column]]] = [dict() for _ in range(depth)]
+    merged: list[dict[str, str]] = [dict() for _ in range(depth)]
     for stages in stage_lists:
         for i, st in enumerate(stages):
             merged[i].update(st)
-    base = {k: f() for k, f in BASE.items() if k not in df.columns}
-    merged[0] = {**{k: (lambda e=e: e) for k, e in base.items()}, **merged[0]}
+    merged[0] = {**{k: e for k, e in BASE.items() if k not in df.columns}, **merged[0]}
     for st in merged:
-        todo = {k: f() for k, f in st.items() if k not in df.columns}
+        todo = [f"{e} AS `{k}`" for k, e in st.items() if k not in df.columns]
         if todo:
-            df = df.withColumns(todo)
+            df = df.selectExpr("*", *todo)
     if not keep_temps:
         temps = {k for st in merged for k in st if k.startswith("_") and k not in BASE}
         df = df.drop(*temps)

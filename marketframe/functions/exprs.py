@@ -54,6 +54,20 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c.cast("double"))
 
 
+def sql_is_finite(c: str) -> str:
+    """SQL text: a non-null value that is neither NaN nor +/-Infinity."""
+    v = f"CAST({c} AS DOUBLE)"
+    return f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) <> CAST('Infinity' AS DOUBLE))"
+
+
+def sql_round_half_even(c: str, places: int) -> str:
+    """SQL text of ``round_half_even``."""
+    pattern = "0" if places == 0 else "0." + "0" * places
+    v = f"CAST({c} AS DOUBLE)"
+    return (f"(CASE WHEN {sql_is_finite(c)} THEN CAST(format_number({v}, '{pattern}') AS DOUBLE) "
+            f"ELSE {v} END)")
+
+
 def is_finite(c: str | Column) -> Column:
     """True for a non-null value that is neither NaN nor +/-Infinity."""
     c = col(c).cast("double")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.functions.columns import BAR_COLUMNS, DEAD_ZONE, FEATURE_COLUMNS, FORWARD_DAYS, INT_FEATURES
-from marketframe.functions.exprs import is_finite, round_half_even
+from marketframe.functions.exprs import round_half_even, sql_is_finite
 from marketframe.operators.indicators import with_indicators
 from marketframe.operators.recurrences import add_recurrences
 from marketframe.operators.regime import REGIME_COLUMNS, attach_regime, latest_market_regime, market_of, market_regime
@@ -35,11 +35,10 @@ def feature_rows(bars: DataFrame, index_bars: DataFrame, mode: str = "india", mi
 
 def complete_rows(rows: DataFrame) -> DataFrame:
     """Labelled rows whose 34 features are all present and not NaN (infinities stay)."""
-    ok = F.col("label").isNotNull()
-    for c in FEATURE_COLUMNS:
-        v = F.col(c)
-        ok = ok & v.isNotNull() & (~F.isnan(v) if c not in INT_FEATURES else F.lit(True))
-    return rows.filter(ok).select(*PANEL_COLUMNS)
+    conds = ["label IS NOT NULL"] + [
+        f"{c} IS NOT NULL" if c in INT_FEATURES else f"({c} IS NOT NULL AND NOT isnan({c}))" for c in FEATURE_COLUMNS
+    ]
+    return rows.filter(F.expr(" AND ".join(conds))).select(*PANEL_COLUMNS)
 
 
 def engineer_features(bars: DataFrame, index_bars: DataFrame, mode: str = "india", min_bars: int = 60) -> DataFrame:
@@ -56,11 +55,10 @@ def null_audit(rows: DataFrame) -> DataFrame:
     """Missing (NULL or NaN) counts per feature and label over labelled rows."""
     labelled = rows.filter(F.col("label").isNotNull())
     cols = [*FEATURE_COLUMNS, "label"]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs = [F.expr("count(1) AS _rows")]
     for c in cols:
-        v = F.col(c)
-        miss = v.isNull() | (F.isnan(v) if c not in INT_FEATURES and c != "label" else F.lit(False))
-        aggs.append(F.count_if(miss).alias(c))
+        miss = f"{c} IS NULL" if c in INT_FEATURES or c == "label" else f"({c} IS NULL OR isnan({c}))"
+        aggs.append(F.expr(f"count_if({miss}) AS `{c}`"))
     wide = labelled.agg(*aggs)
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     long = wide.selectExpr("_rows", f"stack({len(cols)}, {stack}) as (column, missing)")
@@ -75,10 +73,7 @@ def null_audit(rows: DataFrame) -> DataFrame:
 
 def drop_nonfinite(features: DataFrame) -> DataFrame:
     """Rows whose 34 features are all finite, as model training needs."""
-    ok = F.lit(True)
-    for c in FEATURE_COLUMNS:
-        ok = ok & is_finite(c)
-    return features.filter(ok)
+    return features.filter(F.expr(" AND ".join(sql_is_finite(c) for c in FEATURE_COLUMNS)))
 
 
 def label_balance(features: DataFrame) -> DataFrame:
@@ -165,8 +160,8 @@ def latest_features(bars: DataFrame, index_bars: DataFrame, as_of="2025-12-31",
 
 def feature_vector(latest: DataFrame) -> DataFrame:
     """The model's ordered input array; NULL, NaN and infinities become 0."""
-    vals = [F.when(is_finite(c), F.col(c).cast("double")).otherwise(F.lit(0.0)) for c in FEATURE_COLUMNS]
-    return latest.select("ticker", F.array(*vals).alias("features"))
+    vals = ", ".join(f"CASE WHEN {sql_is_finite(c)} THEN CAST({c} AS DOUBLE) ELSE 0.0 END" for c in FEATURE_COLUMNS)
+    return latest.selectExpr("ticker", f"array({vals}) AS features")
 
 
 __all__ = [

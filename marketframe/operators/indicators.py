@@ -188,14 +188,17 @@ def apply_stages(df: DataFrame, stage_lists: list[Stages], keep_temps: bool = Fa
     for stages in stage_lists:
         for i, st in enumerate(stages):
             merged[i].update(st)
-    merged[0] = {**{k: e for k, e in BASE.items() if k not in df.columns}, **merged[0]}
+    have = set(df.columns)
+    merged[0] = {**{k: e for k, e in BASE.items() if k not in have}, **merged[0]}
     for st in merged:
-        todo = [f"{e} AS `{k}`" for k, e in st.items() if k not in df.columns]
+        todo = [f"{e} AS `{k}`" for k, e in st.items() if k not in have]
         if todo:
             df = df.selectExpr("*", *todo)
+            have.update(st)
     if not keep_temps:
-        temps = {k for st in merged for k in st if k.startswith("_") and k not in BASE}
-        df = df.drop(*temps)
+        temps = [k for k in dict.fromkeys(k for st in merged for k in st) if k.startswith("_") and k not in BASE]
+        if temps:
+            df = df.drop(*temps)
     return df
 
 

@@ -16,10 +16,9 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketframe.functions.exprs import fdiv
+from marketframe.functions.exprs import sql_fdiv
 
 # Raw recurrence outputs; ratios to close are taken afterwards on the JVM.
 RECURRENCE_FIELDS = {
@@ -147,13 +146,16 @@ def add_recurrences(df: DataFrame, which=("ema", "rsi", "macd", "atr", "adx")) -
         + [T.StructField("_error", T.StringType())]
     )
     out = df.groupBy("ticker").applyInPandas(_kernel(which, fields), schema)
-    fixes = {f: F.when(~F.isnan(f), F.col(f)) for f in fields}
-    out = out.withColumns(fixes)
-    if "ema" in which:
-        out = out.withColumns({
-            "ema_12": fdiv("_ema_12", "close"),
-            "ema_26": fdiv("_ema_26", "close"),
-        }).drop("_ema_12", "_ema_26")
-    if "atr" in which:
-        out = out.withColumn("atr_14", fdiv("_atr", "close") * 100).drop("_atr")
-    return out
+
+    def clean(f: str) -> str:
+        return f"CASE WHEN isnan({f}) THEN CAST(NULL AS DOUBLE) ELSE {f} END"
+
+    exprs = [f"`{c}`" for c in df.columns] + ["_error"]
+    for f in fields:
+        if f in ("_ema_12", "_ema_26"):
+            exprs.append(f"{sql_fdiv(clean(f), 'close')} AS {f[1:]}")
+        elif f == "_atr":
+            exprs.append(f"{sql_fdiv(clean(f), 'close')} * 100 AS atr_14")
+        else:
+            exprs.append(f"{clean(f)} AS {f}")
+    return out.selectExpr(*exprs)

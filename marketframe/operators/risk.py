@@ -8,103 +8,102 @@ higher-order functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.exprs import fdiv, round_half_even
+from marketframe.functions.exprs import sql_fdiv, sql_round_half_even
+
+RECENT = "(PARTITION BY ticker ORDER BY date DESC)"
+ALL = "(PARTITION BY ticker)"
 
 
 def price_snapshot(bars_recent: DataFrame) -> DataFrame:
     """Per ticker: mean of the last 30 volumes, latest volume, 6-month change,
     the last 60 closes and the last 90 volumes (oldest first)."""
-    w = Window.partitionBy("ticker").orderBy(F.col("date").desc())
-    w_all = Window.partitionBy("ticker")
-    b = bars_recent.withColumns({
-        "_back": F.row_number().over(w),
-        "_first_close": F.min_by("close", "date").over(w_all),
-    })
-    b = b.filter(F.col("_back") <= 90)
-    pts = F.sort_array(F.collect_list(F.struct(F.col("date"), F.col("close"), F.col("volume"), F.col("_back"))))
+    b = bars_recent.selectExpr(
+        "ticker", "date", "close", "volume",
+        f"row_number() OVER {RECENT} AS _back",
+        f"min_by(close, date) OVER {ALL} AS _first_close",
+    ).filter("_back <= 90")
     agg = b.groupBy("ticker").agg(
-        F.floor(F.avg(F.when(F.col("_back") <= 30, F.col("volume")))).cast("bigint").alias("avg_volume_30d"),
-        F.max(F.when(F.col("_back") == 1, F.col("volume"))).alias("latest_volume"),
-        F.max(F.when(F.col("_back") == 1, F.col("close"))).alias("_last_close"),
-        F.first("_first_close").alias("_first_close"),
-        pts.alias("_pts"),
+        F.expr("CAST(floor(avg(CASE WHEN _back <= 30 THEN volume END)) AS BIGINT) AS avg_volume_30d"),
+        F.expr("CAST(max(CASE WHEN _back = 1 THEN volume END) AS BIGINT) AS latest_volume"),
+        F.expr("max(CASE WHEN _back = 1 THEN close END) AS _last_close"),
+        F.expr("first(_first_close) AS _first_close"),
+        F.expr("sort_array(collect_list(struct(date, close, volume, _back))) AS _pts"),
     )
-    first, last = F.col("_first_close"), F.col("_last_close")
-    return agg.select(
-        "ticker",
-        "avg_volume_30d",
-        F.col("latest_volume").cast("bigint"),
-        F.when(first != 0, round_half_even((last - first) / first * 100, 2)).alias("price_change_6m"),
-        F.transform(F.filter("_pts", lambda p: p["_back"] <= 60), lambda p: p["close"]).alias("price_history"),
-        F.transform("_pts", lambda p: p["volume"]).alias("volume_history"),
+    change = sql_round_half_even("(_last_close - _first_close) / _first_close * 100", 2)
+    return agg.selectExpr(
+        "ticker", "avg_volume_30d", "latest_volume",
+        f"CASE WHEN _first_close <> 0 THEN {change} END AS price_change_6m",
+        "transform(filter(_pts, p -> p._back <= 60), p -> p.close) AS price_history",
+        "transform(_pts, p -> p.volume) AS volume_history",
     )
 
 
-def _mean(arr: Column, n: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / n
+def _mean(arr: str, n: str) -> str:
+    return f"(CASE WHEN {n} > 0 THEN aggregate({arr}, CAST(0.0 AS DOUBLE), (acc, x) -> acc + x) / {n} END)"
+
+
+def _pop_sd(arr: str, n: str, mean: str) -> str:
+    total = f"aggregate({arr}, CAST(0.0 AS DOUBLE), (acc, x) -> acc + (x - {mean}) * (x - {mean}))"
+    return f"(CASE WHEN {n} > 0 THEN sqrt({total} / {n}) END)"
 
 
-def _pop_sd(arr: Column, n: Column, mean: Column) -> Column:
-    return F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean)) / n)
+def _zscore_columns(snapshot: DataFrame, min_closes: int) -> DataFrame:
+    s = snapshot.selectExpr("ticker", "price_history AS _h", "size(price_history) AS _n")
+    s = s.selectExpr("*", f"{_mean('_h', '_n')} AS _m")
+    s = s.selectExpr("*", f"{_pop_sd('_h', '_n', '_m')} AS _sd", "element_at(_h, -1) AS _last",
+                     "array_max(_h) = array_min(_h) AS _flat")
+    return s.selectExpr(
+        "*", f"CASE WHEN _n >= {min_closes} AND NOT _flat AND _sd <> 0 THEN (_last - _m) / _sd END AS z")
 
 
 def price_zscore(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Z-score of the latest close among the recent closes (population deviation)."""
-    h = F.col("price_history")
-    n = F.size(h)
-    s = snapshot.select("ticker", h.alias("_h"), n.alias("_n"))
-    s = s.withColumn("_m", _mean(F.col("_h"), F.col("_n")))
-    s = s.withColumns({
-        "_sd": _pop_sd(F.col("_h"), F.col("_n"), F.col("_m")),
-        "_last": F.element_at("_h", -1),
-        "_flat": F.array_max("_h") == F.array_min("_h"),
-    })
-    enough = F.col("_n") >= min_closes
-    z = F.when(enough & ~F.col("_flat") & (F.col("_sd") != 0), (F.col("_last") - F.col("_m")) / F.col("_sd"))
-    s = s.withColumn("z", z)
-    return s.select(
-        "ticker",
-        "z",
-        F.when(enough, F.when(F.col("_last") > F.col("_m"), "above").otherwise("below")).alias("side"),
-        F.coalesce(F.abs(F.col("z")) > 2, F.lit(False)).alias("is_anomaly"),
+    s = _zscore_columns(snapshot, min_closes)
+    return s.selectExpr(
+        "ticker", "z",
+        f"CASE WHEN _n >= {min_closes} THEN CASE WHEN _last > _m THEN 'above' ELSE 'below' END END AS side",
+        "coalesce(abs(z) > 2, false) AS is_anomaly",
     )
 
 
 def annualized_volatility(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Population deviation of the returns inside the recent closes, annualised."""
-    h = F.col("price_history")
-    n = F.size(h)
-    rets = F.zip_with(F.slice(h, 2, n - 1), F.slice(h, 1, n - 1), lambda cur, prev: fdiv(cur, prev) - 1)
-    s = snapshot.select("ticker", n.alias("_n"), rets.alias("_r"))
-    k = F.col("_n") - 1
-    s = s.withColumn("_m", _mean(F.col("_r"), k))
-    s = s.withColumn("_vol", _pop_sd(F.col("_r"), k, F.col("_m")) * (252 ** 0.5))
-    enough = F.col("_n") >= min_closes
-    return s.select(
+    rets = (f"zip_with(slice(price_history, 2, size(price_history) - 1), "
+            f"slice(price_history, 1, size(price_history) - 1), (cur, prev) -> {sql_fdiv('cur', 'prev')} - 1)")
+    s = snapshot.selectExpr("ticker", "size(price_history) AS _n", f"{rets} AS _r")
+    s = s.selectExpr("*", f"{_mean('_r', '(_n - 1)')} AS _m")
+    s = s.selectExpr("*", f"{_pop_sd('_r', '(_n - 1)', '_m')} * sqrt(252) AS _v")
+    return s.selectExpr(
         "ticker",
-        F.when(enough, round_half_even(F.col("_vol") * 100, 2)).alias("annualized_volatility"),
-        F.coalesce(enough & (F.col("_vol") > 0.5), F.lit(False)).alias("high_volatility"),
-        F.when(enough, F.col("_vol")).alias("_vol"),
+        f"CASE WHEN _n >= {min_closes} THEN {sql_round_half_even('_v * 100', 2)} END AS annualized_volatility",
+        f"coalesce(_n >= {min_closes} AND _v > 0.5, false) AS high_volatility",
+        f"CASE WHEN _n >= {min_closes} THEN _v END AS _vol",
     )
 
 
 def volume_spike(snapshot: DataFrame) -> DataFrame:
     """Latest volume over the 30-bar average volume."""
-    ratio = F.when(F.col("avg_volume_30d") > 0, F.col("latest_volume") / F.col("avg_volume_30d"))
-    s = snapshot.select("ticker", ratio.alias("_ratio"))
-    return s.select(
-        "ticker",
-        round_half_even(F.col("_ratio"), 2).alias("volume_ratio"),
-        F.coalesce(F.col("_ratio") > 2, F.lit(False)).alias("is_spike"),
-        "_ratio",
+    s = snapshot.selectExpr(
+        "ticker", "CASE WHEN avg_volume_30d > 0 THEN latest_volume / avg_volume_30d END AS _ratio")
+    return s.selectExpr(
+        "ticker", f"{sql_round_half_even('_ratio', 2)} AS volume_ratio",
+        "coalesce(_ratio > 2, false) AS is_spike", "_ratio",
     )
 
 
-def _flag(cond: Column, code: str, value: Column) -> Column:
-    return F.when(cond, F.struct(F.lit(code).alias("code"), value.cast("double").alias("value")))
+# The seven checks in report order: flag code, condition and reported value.
+RISK_CHECKS = [
+    ("price_zscore", "abs(z) > 2", "abs(z)"),
+    ("volatility", "_vol > 0.5", "annualized_volatility"),
+    ("volume_spike", "_ratio > 2", "_ratio"),
+    ("high_pe", "pe_ratio > 50", "pe_ratio"),
+    ("negative_pe", "pe_ratio < 0", "pe_ratio"),
+    ("high_debt", "debt_to_equity > 2", "debt_to_equity"),
+    ("below_52w_high", "high_52w > 0 AND _pct_high < -30", "_pct_high"),
+]
 
 
 def risk_flags(tickers: DataFrame, snapshot: DataFrame, fundamentals: DataFrame) -> DataFrame:
@@ -113,28 +112,20 @@ def risk_flags(tickers: DataFrame, snapshot: DataFrame, fundamentals: DataFrame)
     ``tickers`` lists the tickers to report; ``fundamentals`` holds one
     (latest) row per ticker. Missing inputs raise no flag.
     """
-    z = price_zscore(snapshot).select("ticker", "z")
+    z = _zscore_columns(snapshot, 10).select("ticker", "z")
     vol = annualized_volatility(snapshot).select("ticker", "annualized_volatility", "_vol")
     spike = volume_spike(snapshot).select("ticker", "_ratio")
-    f = fundamentals.select(
-        "ticker", "status", "pe_ratio", "debt_to_equity", "current_price", "high_52w"
-    )
-    t = tickers.select("ticker")
-    j = t.join(z, "ticker", "left").join(vol, "ticker", "left").join(spike, "ticker", "left").join(f, "ticker", "left")
-    pct_high = (F.col("current_price") - F.col("high_52w")) / F.col("high_52w") * 100
-    flags = F.array(
-        _flag(F.abs(F.col("z")) > 2, "price_zscore", F.abs(F.col("z"))),
-        _flag(F.col("_vol") > 0.5, "volatility", F.col("annualized_volatility")),
-        _flag(F.col("_ratio") > 2, "volume_spike", F.col("_ratio")),
-        _flag(F.col("pe_ratio") > 50, "high_pe", F.col("pe_ratio")),
-        _flag(F.col("pe_ratio") < 0, "negative_pe", F.col("pe_ratio")),
-        _flag(F.col("debt_to_equity") > 2, "high_debt", F.col("debt_to_equity")),
-        _flag((F.col("high_52w") > 0) & (pct_high < -30), "below_52w_high", pct_high),
+    f = fundamentals.select("ticker", "status", "pe_ratio", "debt_to_equity", "current_price", "high_52w")
+    j = (tickers.select("ticker").join(z, "ticker", "left").join(vol, "ticker", "left")
+         .join(spike, "ticker", "left").join(f, "ticker", "left"))
+    j = j.selectExpr("*", "CASE WHEN high_52w > 0 THEN (current_price - high_52w) / high_52w * 100 END AS _pct_high")
+    items = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('code', '{code}', 'value', CAST({value} AS DOUBLE)) END"
+        for code, cond, value in RISK_CHECKS
     )
-    j = j.withColumn("flags", F.filter(flags, lambda x: x.isNotNull()))
-    j = j.withColumn("flag_count", F.size("flags").cast("int"))
-    level = F.when(F.col("flag_count") >= 3, "HIGH").when(F.col("flag_count") >= 1, "MEDIUM").otherwise("LOW")
-    return j.select(
-        "ticker", "flags", "flag_count", level.alias("risk_level"),
-        F.coalesce(F.col("status"), F.lit("missing")).alias("status"),
+    j = j.selectExpr("ticker", "status", f"filter(array({items}), x -> x IS NOT NULL) AS flags")
+    return j.selectExpr(
+        "ticker", "flags", "CAST(size(flags) AS INT) AS flag_count",
+        "CASE WHEN size(flags) >= 3 THEN 'HIGH' WHEN size(flags) >= 1 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level",
+        "coalesce(status, 'missing') AS status",
     )

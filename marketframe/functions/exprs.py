@@ -90,6 +90,10 @@ def round_half_even(c: str | Column, places: int) -> Column:
     return F.when(is_finite(c), format_pattern(c, pattern).cast("double")).otherwise(c)
 
 
+# SQL text removing leading and trailing Unicode white space from {0}.
+SQL_STRIP = "regexp_replace({0}, '(?U)^\\\\s+|\\\\s+$', '')"
+
+
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")

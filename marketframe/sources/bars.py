@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.functions.exprs import add_months_literal, nan_to_null, strip, to_date_value
+from marketframe.functions.exprs import SQL_STRIP, add_months_literal, to_date_value
 
 BAR_FIELDS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
@@ -21,21 +21,18 @@ def normalize_bars(landing: DataFrame) -> DataFrame:
     Keeps repeats: the result has exactly one row per landed row. A row is
     valid when its date parses and all four prices and the volume are present.
     """
-    d = F.try_to_date(F.substring(F.col("Date"), 1, 10), "yyyy-MM-dd")
-    out = landing.select(
-        strip("ticker").alias("ticker"),
-        d.alias("date"),
-        nan_to_null("Open").alias("open"),
-        nan_to_null("High").alias("high"),
-        nan_to_null("Low").alias("low"),
-        nan_to_null("Close").alias("close"),
-        F.col("Volume").cast("bigint").alias("volume"),
-        F.col("landed_at"),
+    def price(c: str) -> str:
+        return f"CASE WHEN isnan({c}) THEN CAST(NULL AS DOUBLE) ELSE CAST({c} AS DOUBLE) END AS {c.lower()}"
+
+    out = landing.selectExpr(
+        f"{SQL_STRIP.format('ticker')} AS ticker",
+        "try_to_date(substring(`Date`, 1, 10), 'yyyy-MM-dd') AS date",
+        *[price(c) for c in ["Open", "High", "Low", "Close"]],
+        "CAST(Volume AS BIGINT) AS volume",
+        "landed_at",
     )
-    valid = F.lit(True)
-    for c in ["date", "open", "high", "low", "close", "volume"]:
-        valid = valid & F.col(c).isNotNull()
-    return out.withColumn("valid", valid)
+    valid = " AND ".join(f"{c} IS NOT NULL" for c in ["date", "open", "high", "low", "close", "volume"])
+    return out.selectExpr("*", f"({valid}) AS valid")
 
 
 def invalid_reason() -> F.Column:
@@ -61,15 +58,14 @@ def first_landed(valid_rows: DataFrame) -> DataFrame:
     """
     rows = valid_rows.repartition("ticker")
     picked = rows.groupBy("ticker", "date").agg(
-        F.min_by(F.struct("open", "high", "low", "close", "volume"), F.col("landed_at")).alias("b")
-    )
-    return picked.select("ticker", "date", "b.open", "b.high", "b.low", "b.close", "b.volume")
+        F.expr("min_by(struct(open, high, low, close, volume), landed_at) AS b"))
+    return picked.selectExpr("ticker", "date", "b.open", "b.high", "b.low", "b.close", "b.volume")
 
 
 def clean_bars(landing: DataFrame) -> DataFrame:
     """The bars table built from the landing rows in one batch."""
     n = normalize_bars(landing)
-    return first_landed(n.filter(F.col("valid") & (F.col("ticker") != "")))
+    return first_landed(n.filter("valid AND ticker <> ''"))
 
 
 def landing_date_range(landing: DataFrame, as_of, months: int) -> DataFrame:

@@ -146,10 +146,10 @@ def test_format_amount_examples(spark):
         [(2.5e9, "$", "us"), (1234.5, "$", "us"), (2.5e7, "₹", "india"), (2e12, "₹", "india"), (-2e12, "₹", "india"),
          (None, "$", "us"), (1234.0, "$", "us")],
         "v double, cur string, mkt string")
-    got = [r[0] for r in df.select(valuation.format_amount(F.col("v"), F.col("cur"), F.col("mkt"))).collect()]
+    got = [r[0] for r in df.select(valuation.format_amount("v", "cur", "mkt")).collect()]
     assert got == ["$2.50B", "$1,234.5", "₹2.50 Cr", "₹2.00 Lakh Cr", "₹-200,000.00 Cr", "N/A", "$1,234.0"]
     ints = spark.createDataFrame([(1234567,), (999,)], "v bigint")
-    got = [r[0] for r in ints.select(valuation.format_amount(F.col("v"), F.lit("$"), F.lit("us"), True)).collect()]
+    got = [r[0] for r in ints.select(valuation.format_amount("v", "'$'", "'us'", True)).collect()]
     assert got == ["$1.23M", "$999"]
 
 

@@ -8,10 +8,10 @@ against them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.functions.exprs import add_months_literal, fdiv, nan_to_null, to_date_value
+from marketframe.functions.exprs import add_months_literal, sql_fdiv, to_date_value
 
 # Index symbols per market and role (market, sector, volatility).
 INDEX_ROLES = [
@@ -47,36 +47,25 @@ def market_regime(index_bars: DataFrame, cum_window: int = 20) -> DataFrame:
     """
     spark = index_bars.sparkSession
     idx = (
-        index_bars.select("symbol", "date", nan_to_null("close").alias("close"))
+        index_bars.selectExpr("symbol", "date", "CASE WHEN isnan(close) THEN CAST(NULL AS DOUBLE) ELSE close END AS close")
         .dropDuplicates(["symbol", "date"])
         .join(F.broadcast(index_roles(spark)), "symbol")
     )
-    w = Window.partitionBy("symbol").orderBy("date")
-    valid = idx.filter(F.col("close").isNotNull())
-    valid = valid.withColumns({
-        "_n": F.row_number().over(w),
-        "ret": (fdiv("close", F.lag("close", 1).over(w)) - 1) * 100,
-    })
-    valid = valid.withColumn(
-        "cum",
-        F.when(F.col("_n") >= cum_window + 1,
-               F.sum("ret").over(w.rowsBetween(-(cum_window - 1), Window.currentRow))),
-    )
-    nulls = idx.filter(F.col("close").isNull()).select(
-        "symbol", "date", "close", "market", "role",
-        F.lit(None).cast("int").alias("_n"), F.lit(None).cast("double").alias("ret"),
-        F.lit(None).cast("double").alias("cum"),
-    )
+    w = "PARTITION BY symbol ORDER BY date"
+    valid = idx.filter("close IS NOT NULL").selectExpr(
+        "*", f"row_number() OVER ({w}) AS _n", f"({sql_fdiv('close', f'lag(close, 1) OVER ({w})')} - 1) * 100 AS ret")
+    valid = valid.selectExpr(
+        "*", f"CASE WHEN _n >= {cum_window + 1} THEN sum(ret) OVER ({w} ROWS BETWEEN {cum_window - 1} PRECEDING "
+             "AND CURRENT ROW) END AS cum")
+    nulls = idx.filter("close IS NULL").selectExpr(
+        "symbol", "date", "close", "market", "role", "CAST(NULL AS INT) AS _n", "CAST(NULL AS DOUBLE) AS ret",
+        "CAST(NULL AS DOUBLE) AS cum")
     rows = valid.unionByName(nulls)
-
-    def pick(role: str, c: str):
-        return F.max(F.when(F.col("role") == role, F.col(c)))
-
     return rows.groupBy("market", "date").agg(
-        pick("market", "ret").alias("market_return"),
-        pick("sector", "ret").alias("sector_return"),
-        pick("volatility", "close").alias("vix_level"),
-        pick("market", "cum").alias("market_cum20"),
+        F.expr("max(CASE WHEN role = 'market' THEN ret END) AS market_return"),
+        F.expr("max(CASE WHEN role = 'sector' THEN ret END) AS sector_return"),
+        F.expr("max(CASE WHEN role = 'volatility' THEN close END) AS vix_level"),
+        F.expr("max(CASE WHEN role = 'market' THEN cum END) AS market_cum20"),
     )
 
 
@@ -113,13 +102,11 @@ def latest_market_regime(index_bars: DataFrame, as_of="2025-12-31", months: int
     cut = index_bars.filter((F.col("date") > F.lit(start)) & (F.col("date") <= F.lit(end)))
     reg = market_regime(cut)
     latest = reg.groupBy("market").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("date"))).alias(c) for c in REGIME_COLUMNS
+        F.expr(f"max_by({c}, CASE WHEN {c} IS NOT NULL THEN date END) AS {c}") for c in REGIME_COLUMNS
     ])
     markets = index_roles(index_bars.sparkSession).select("market").distinct()
     out = markets.join(latest, "market", "left")
-    return out.select(
-        "market", *[F.coalesce(F.col(c), F.lit(REGIME_DEFAULTS[c])).alias(c) for c in REGIME_COLUMNS]
-    )
+    return out.selectExpr("market", *[f"coalesce({c}, {REGIME_DEFAULTS[c]}) AS {c}" for c in REGIME_COLUMNS])
 
 
 def latest_regime(index_bars: DataFrame, tickers: DataFrame, as_of="2025-12-31", months: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.functions.exprs import strip
+from marketframe.functions.exprs import SQL_STRIP, strip
 from marketframe.operators.regime import market_of
 
 # Corporate suffix words removed (as whole words) from names before matching.
@@ -37,56 +37,55 @@ GRAM = 3
 
 def load_universe(listings: DataFrame) -> DataFrame:
     """Searchable stocks: rows whose trimmed ticker and name are both non-empty."""
-    t, n = strip("ticker"), strip("name")
-    u = listings.select("seq", t.alias("ticker"), n.alias("name"),
-                        F.coalesce(strip("exchange"), F.lit("")).alias("exchange"))
-    u = u.filter(F.col("ticker").isNotNull() & (F.col("ticker") != "") & F.col("name").isNotNull() & (F.col("name") != ""))
-    return u.withColumn("ticker_lower", F.lower("ticker"))
+    u = listings.selectExpr(
+        "seq", f"{SQL_STRIP.format('ticker')} AS ticker", f"{SQL_STRIP.format('name')} AS name",
+        f"coalesce({SQL_STRIP.format('exchange')}, '') AS exchange")
+    u = u.filter("ticker IS NOT NULL AND ticker <> '' AND name IS NOT NULL AND name <> ''")
+    return u.selectExpr("*", "lower(ticker) AS ticker_lower")
 
 
 def distinct_tickers(listings: DataFrame) -> DataFrame:
     """Each distinct trimmed ticker once, with the smallest seq it appears at."""
-    t = strip("ticker")
-    rows = listings.select(t.alias("ticker"), "seq").filter(F.col("ticker").isNotNull() & (F.col("ticker") != ""))
-    return rows.groupBy("ticker").agg(F.min("seq").alias("first_seq"))
+    rows = listings.selectExpr(f"{SQL_STRIP.format('ticker')} AS ticker", "seq").filter(
+        "ticker IS NOT NULL AND ticker <> ''")
+    return rows.groupBy("ticker").agg(F.expr("min(seq) AS first_seq"))
 
 
 def market_tag(universe: DataFrame) -> DataFrame:
     """Market and currency from the upper-cased ticker's exchange suffix."""
-    t = F.upper(F.col("ticker"))
-    m = market_of(t)
-    return universe.select(
-        "seq", t.alias("ticker"), m.alias("market"),
-        F.when(m == "india", F.lit("₹")).otherwise(F.lit("$")).alias("currency"),
+    india = "(upper(ticker) LIKE '%.NS' OR upper(ticker) LIKE '%.BO')"
+    return universe.selectExpr(
+        "seq", "upper(ticker) AS ticker",
+        f"CASE WHEN {india} THEN 'india' ELSE 'us' END AS market",
+        f"CASE WHEN {india} THEN '₹' ELSE '$' END AS currency",
     )
 
 
+def sql_clean_name(name: str) -> str:
+    """SQL text: remove corporate suffix words anywhere, then trim and lower-case."""
+    pattern = SUFFIX_PATTERN.replace("\\", "\\\\")
+    removed = f"regexp_replace({name}, '{pattern}', '')"
+    return f"lower({SQL_STRIP.format(removed)})"
+
+
 def clean_name(name: Column) -> Column:
     """Remove corporate suffix words anywhere, then trim and lower-case."""
     return F.lower(strip(F.regexp_replace(name, SUFFIX_PATTERN, "")))
 
 
 def clean_names(universe: DataFrame) -> DataFrame:
-    return universe.select("seq", "ticker", clean_name(F.col("name")).alias("clean_name"))
+    return universe.selectExpr("seq", "ticker", f"{sql_clean_name('name')} AS clean_name")
 
 
 def search_queries(search_log: DataFrame) -> DataFrame:
     """Distinct logged query texts with their normalized form; empty ones dropped."""
-    q = search_log.select("q").filter(F.col("q").isNotNull()).distinct()
-    q = q.withColumn("qn", F.lower(strip("q")))
-    return q.filter(F.col("qn") != "")
-
+    q = search_log.select("q").filter("q IS NOT NULL").distinct()
+    return q.selectExpr("q", f"lower({SQL_STRIP.format('q')}) AS qn").filter("qn <> ''")
 
-def _prefixes(c: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1))), lambda k: F.substring(c, 1, k))
 
-
-def _grams(c: Column) -> Column:
-    n = F.length(c)
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    grams = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(GRAM), n - i + 1)), lambda k: F.substring(c, i, k))))
-    return F.array_distinct(grams)
+PREFIXES = "transform(sequence(1, greatest(length({0}), 1)), k -> substring({0}, 1, k))"
+GRAMS = (f"array_distinct(flatten(transform(sequence(1, greatest(length({{0}}), 1)), "
+         f"i -> transform(sequence(1, least({GRAM}, length({{0}}) - i + 1)), k -> substring({{0}}, i, k)))))")
 
 
 def tiered_match(queries: DataFrame, universe: DataFrame) -> DataFrame:
@@ -95,21 +94,18 @@ def tiered_match(queries: DataFrame, universe: DataFrame) -> DataFrame:
     ``universe`` carries ``seq, ticker, ticker_lower, clean_name``.
     """
     u = universe.select("seq", "ticker", "ticker_lower", "clean_name")
-    by_prefix = u.select("seq", F.explode(_prefixes(F.col("ticker_lower"))).alias("_key"))
-    by_gram = u.filter(F.length("clean_name") > 0).select("seq", F.explode(_grams(F.col("clean_name"))).alias("_key"))
+    by_prefix = u.selectExpr("seq", f"explode({PREFIXES.format('ticker_lower')}) AS _key")
+    by_gram = u.filter("length(clean_name) > 0").selectExpr("seq", f"explode({GRAMS.format('clean_name')}) AS _key")
     q = queries.select("q", "qn")
     hits_prefix = q.join(by_prefix, q["qn"] == by_prefix["_key"]).select("q", "qn", "seq")
-    qg = q.withColumn("_key", F.substring("qn", 1, GRAM))
+    qg = q.selectExpr("q", "qn", f"substring(qn, 1, {GRAM}) AS _key")
     hits_gram = qg.join(by_gram, "_key").select("q", "qn", "seq")
     pairs = hits_prefix.unionByName(hits_gram).join(u, "seq")
-    qn, tl, cn = F.col("qn"), F.col("ticker_lower"), F.col("clean_name")
-    score = (
-        F.when(tl == qn, EXACT_TICKER)
-        .when(tl.startswith(qn), TICKER_PREFIX)
-        .when(cn.startswith(qn), NAME_PREFIX)
-        .when(cn.contains(qn), NAME_SUBSTRING)
-    )
-    scored = pairs.select("q", "seq", "ticker", score.cast("int").alias("score")).filter(F.col("score").isNotNull())
+    score = (f"CAST(CASE WHEN ticker_lower = qn THEN {EXACT_TICKER} "
+             f"WHEN startswith(ticker_lower, qn) THEN {TICKER_PREFIX} "
+             f"WHEN startswith(clean_name, qn) THEN {NAME_PREFIX} "
+             f"WHEN contains(clean_name, qn) THEN {NAME_SUBSTRING} END AS INT)")
+    scored = pairs.selectExpr("q", "seq", "ticker", f"{score} AS score").filter("score IS NOT NULL")
     return scored.dropDuplicates(["q", "seq"])
 
 

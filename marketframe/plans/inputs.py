@@ -52,7 +52,7 @@ def universe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def universe_with_names(spark: SparkSession, base_dir: str) -> DataFrame:
     u = universe(spark, base_dir)
-    return u.withColumn("clean_name", search.clean_name(F.col("name")))
+    return u.selectExpr("*", f"{search.sql_clean_name('name')} AS clean_name")
 
 
 def tickers(spark: SparkSession, base_dir: str) -> DataFrame:

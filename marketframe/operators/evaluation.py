@@ -48,7 +48,11 @@ def class_weights(train: DataFrame) -> DataFrame:
 
 
 def roc_auc(scored: DataFrame, by: str = "split", score: str = "prob_up") -> DataFrame:
-    """Exact area under the ROC curve per group, ties counting half."""
+    """Exact area under the ROC curve per group, ties counting half.
+
+    The per-score class counts feed three branches (range, bucket offsets and
+    in-bucket prefixes), so pass a materialized scored table.
+    """
     s = F.col(score).cast("double")
     per = scored.groupBy(by, s.alias("_s")).agg(
         F.count_if(F.col("label") == 1).alias("_pos"),

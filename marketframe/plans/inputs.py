@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,24 @@ from marketframe.sources.tables import read_table
 AS_OF = "2025-12-31"
 
 
+def _fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """The data folder's path plus the names, sizes and times of its files."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    qualified = fs.makeQualified(path).toString()
+    entries = sorted(
+        f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path)
+    )
+    return qualified + "|" + "|".join(entries)
+
+
 def data_work_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
-    """A stable folder under the shared work folder for outputs derived from one data folder."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    """A folder under the shared work folder for outputs derived from one state of a data folder.
+
+    The key covers the folder's files, so new or changed inputs get a new folder.
+    """
+    digest = hashlib.sha1(_fingerprint(spark, base_dir).encode()).hexdigest()[:12]
     return work_path(spark, f"data-{digest}", *parts)
 
 

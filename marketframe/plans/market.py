@@ -16,6 +16,7 @@ from marketframe.operators import recurrences as rec
 from marketframe.operators import regime as reg
 from marketframe.plans import inputs as inp
 from marketframe.sources import bars as bars_src
+from marketframe.session import path_exists
 from marketframe.sources.tables import SCHEMAS, require_columns
 
 KEY = ["ticker", "date"]
@@ -144,6 +145,18 @@ def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_feature_panel(spark, base_dir, inp.data_work_dir(spark, base_dir, "features"))
 
 
+def panel_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written training panel of this data folder, building it first when missing.
+
+    Jobs that read the panel more than once (split, weights, scoring) use
+    this table instead of recomputing the panel per read.
+    """
+    out = inp.data_work_dir(spark, base_dir, "features")
+    if not path_exists(spark, f"{out}/features/_SUCCESS") or not path_exists(spark, f"{out}/manifest/_SUCCESS"):
+        return write_feature_panel(spark, base_dir, out)
+    return spark.read.parquet(f"{out}/features")
+
+
 def write_feature_panel(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the panel, its manifest and the skipped and failed tickers; return the written panel.
 
@@ -177,7 +190,7 @@ def drop_nonfinite(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feat.label_balance(feature_panel(spark, base_dir))
+    return feat.label_balance(panel_table(spark, base_dir))
 
 
 def feature_manifest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from marketframe.operators import evaluation as ev
 from marketframe.operators import features as feat
 from marketframe.operators import model as mdl
 from marketframe.plans import inputs as inp
-from marketframe.plans.market import feature_panel, latest_features
+from marketframe.plans.market import latest_features, panel_table
 from marketframe.session import path_exists
 
 # Round ceiling and patience of the registered training job.
@@ -23,12 +23,12 @@ JOB_PATIENCE = 100
 
 
 def time_split(spark: SparkSession, base_dir: str, frac: float = 0.8, split_date=None) -> DataFrame:
-    return ev.time_split(feature_panel(spark, base_dir), frac, split_date)
+    return ev.time_split(panel_table(spark, base_dir), frac, split_date)
 
 
 def split_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Finite feature rows with their split (the split is taken before the finite filter)."""
-    panel = feature_panel(spark, base_dir)
+    panel = panel_table(spark, base_dir)
     split = ev.time_split(panel)
     return feat.drop_nonfinite(panel).join(split, ["ticker", "date"])
 
@@ -60,7 +60,7 @@ def train_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     d = ensure_model(spark, base_dir)
-    return mdl.score_panel(feat.drop_nonfinite(feature_panel(spark, base_dir)), mdl.load_model(d))
+    return mdl.score_panel(feat.drop_nonfinite(panel_table(spark, base_dir)), mdl.load_model(d))
 
 
 def evaluate_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def evaluate_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
         if not path_exists(spark, f"{d}/{c}"):
             raise FileNotFoundError(f"the saved model is missing {c} under {d}")
     split_date = mdl.read_manifest(spark, d).first()["split_date"]
-    panel = feat.drop_nonfinite(feature_panel(spark, base_dir))
+    panel = feat.drop_nonfinite(panel_table(spark, base_dir))
     test = panel.filter(F.col("date") > F.lit(split_date))
     scored = mdl.score_panel(test, mdl.load_model(d)).join(test.select("ticker", "date", "label"), ["ticker", "date"])
     return mdl.evaluate_direction_model(spark, d, scored)

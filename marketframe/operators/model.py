@@ -143,7 +143,7 @@ def best_iteration(staged: DataFrame, patience: int = PATIENCE) -> DataFrame:
     })
     return a.filter(F.col("round") == F.col("stopped_at")).select(
         F.col("best_round").cast("int"), "best_auc", F.col("stopped_at").cast("int"),
-        F.col("rounds_trained").cast("int"))
+        F.col("rounds_trained").cast("int"), (F.col("_stale") >= patience).alias("stopped"))
 
 
 def score_panel(rows: DataFrame, model: GBTClassificationModel) -> DataFrame:
@@ -166,21 +166,30 @@ def feature_importance(model_path: str, spark: SparkSession) -> DataFrame:
 
 
 def train_direction_model(panel: DataFrame, model_dir: str, max_rounds: int = MAX_ROUNDS,
-                          patience: int = PATIENCE) -> DataFrame:
+                          patience: int = PATIENCE, first_pass: int = 150) -> DataFrame:
     """Fit, early-stop, calibrate and save the model; returns the manifest row.
 
     ``panel`` holds finite feature rows with ``split`` ('train' or 'test')
     and ``split_date``. The test rows drive early stopping and calibration.
+    Boosting is deterministic for a seed, so the rounds are grown in passes
+    (``first_pass``, then doubling up to ``max_rounds``) until the validation
+    AUC has not improved for ``patience`` rounds; the model is then refitted
+    with the best round count.
     """
     spark = panel.sparkSession
     train = panel.filter(F.col("split") == "train")
     test = panel.filter(F.col("split") == "test")
-    full = fit_trees(train, max_rounds)
     probe = f"{model_dir}/probe"
-    full.write().overwrite().save(probe)
-    stop = best_iteration(staged_margins(test, probe), patience).first()
-    rounds = int(stop["best_round"]) if stop is not None else max_rounds
-    model = full if rounds >= max_rounds else fit_trees(train, rounds)
+    trained = min(max_rounds, max(first_pass, 1))
+    while True:
+        full = fit_trees(train, trained)
+        full.write().overwrite().save(probe)
+        stop = best_iteration(staged_margins(test, probe), patience).first()
+        if stop is None or stop["stopped"] or trained >= max_rounds:
+            break
+        trained = min(max_rounds, trained * 2)
+    rounds = int(stop["best_round"]) if stop is not None else trained
+    model = full if rounds >= trained else fit_trees(train, rounds)
     gbt_path = f"{model_dir}/gbt"
     model.write().overwrite().save(gbt_path)
 

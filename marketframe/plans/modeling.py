@@ -18,7 +18,7 @@ from marketframe.plans.market import latest_features, panel_table
 from marketframe.session import path_exists
 
 # Round ceiling and patience of the registered training job.
-JOB_MAX_ROUNDS = 150
+JOB_MAX_ROUNDS = 1000
 JOB_PATIENCE = 100
 
 

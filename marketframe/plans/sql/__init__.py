@@ -20,12 +20,13 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def _expand(text: str) -> str:
-    return re.sub(r"\{\{(\w+)\}\}", lambda m: _expand(_text("_" + m.group(1)).strip()), text)
+def expand(text: str) -> str:
+    """Insert the shared fragments named ``{{name}}`` into SQL text."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: expand(_text("_" + m.group(1)).strip()), text)
 
 
 def load(name: str) -> str:
-    return _expand(_text(name))
+    return expand(_text(name))
 
 
 def all_sql() -> dict[str, str]:

@@ -120,13 +120,15 @@ def news_sentiment(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataF
 # --- verdict and report --------------------------------------------------------
 
 def _verdict_inputs(spark, base_dir, as_of=inp.AS_OF):
-    t = inp.tickers(spark, base_dir)
-    latest = inp.latest_fundamentals(spark, base_dir, as_of)
+    # Per-ticker parts feed several joins; each is computed once and kept in
+    # the checkpoint folder, so the raw tables are not rescanned per join.
+    t = inp.tickers(spark, base_dir).checkpoint()
+    latest = inp.latest_fundamentals(spark, base_dir, as_of).checkpoint()
     fund = inp.rekey(t, latest)
-    snap = price_snapshot(spark, base_dir, as_of)
+    snap = price_snapshot(spark, base_dir, as_of).checkpoint()
     rsk = risk.risk_flags(t, snap, fund)
     senti = news.news_sentiment(_feeds(spark, base_dir), t, inp.universe(spark, base_dir),
-                                read_table(spark, base_dir, "lexicon"), as_of)
+                                read_table(spark, base_dir, "lexicon"), as_of).checkpoint()
     upside = inp.rekey(t, valuation.analyst_upside(latest))
     signals = inp.rekey(t, valuation.valuation_signals(latest))
     verdict = valuation.rule_verdict(t, rsk, senti, upside, signals, fund)
@@ -156,7 +158,7 @@ def report_rows(spark: SparkSession, base_dir: str, predictions: DataFrame | Non
     if predictions is None:
         from marketframe.plans.modeling import predict_direction
 
-        predictions = predict_direction(spark, base_dir)
+        predictions = predict_direction(spark, base_dir).checkpoint()
     parts.update(
         tags=search.market_tag(inp.universe(spark, base_dir)),
         prediction=predictions,

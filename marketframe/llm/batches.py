@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from marketframe.session import fresh_work_path
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds at most ``limit`` bytes of ``column``, or a single row.
@@ -56,3 +58,10 @@ def filesystem(folder: str) -> tuple[fs.FileSystem, str]:
 def spread(files: DataFrame) -> DataFrame:
     """One partition for each row of a short list of files, so that tasks share the reading."""
     return files.repartition(max(1, files.count()))
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written once to the shared work folder, so that it outlives lost executors."""
+    path = fresh_work_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -129,7 +129,11 @@ def staged_margins(validation: DataFrame, model_path: str) -> DataFrame:
 
 def best_iteration(staged: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Best round by validation AUC, stopping after ``patience`` rounds without gain."""
-    auc = roc_auc(staged, by="round", score="margin").select("round", "auc")
+    return stopping_round(roc_auc(staged, by="round", score="margin").select("round", "auc"), patience)
+
+
+def stopping_round(auc: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """The best round, and the one at which growth ends, from the AUC of each round."""
     w = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     best = F.max(F.struct(F.coalesce(F.col("auc"), F.lit(-1.0)), -F.col("round"))).over(w)
     a = auc.withColumn("_best", best)

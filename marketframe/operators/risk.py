@@ -76,6 +76,8 @@ def annualized_volatility(snapshot: DataFrame, min_closes: int = 10) -> DataFram
     s = snapshot.selectExpr("ticker", "size(price_history) AS _n", f"{rets} AS _r")
     s = s.selectExpr("*", f"{_mean('_r', '(_n - 1)')} AS _m")
     s = s.selectExpr("*", f"{_pop_sd('_r', '(_n - 1)', '_m')} * sqrt(252) AS _v")
+    # A close of zero leaves the deviation undefined (NaN, which Spark takes as the largest number).
+    s = s.withColumn("_v", F.expr("nullif(_v, double('NaN'))"))
     return s.selectExpr(
         "ticker",
         f"CASE WHEN _n >= {min_closes} THEN {sql_round_half_even('_v * 100', 2)} END AS annualized_volatility",

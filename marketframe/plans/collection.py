@@ -16,14 +16,25 @@ STOP_AT = dt.datetime(2025, 9, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
 
 def collect_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest all landed bars not yet processed, write the ledger, return the bars table."""
-    out = inp.data_work_dir(spark, base_dir, "collection")
-    bars = collect.collect_bars(spark, base_dir, out, f"{out}/checkpoint", file_glob="bar_landing*.parquet")
-    collect.write_ledger(inp.tickers(spark, base_dir), bars, out)
+    out, bars = _collected(spark, base_dir)
+    collect.write_ledger(inp.tickers(spark, base_dir), bars, inp.new_run(f"{out}/ledgers"))
     return bars
 
 
+def _collected(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
+    out = inp.stream_dir(spark, base_dir, "collection")
+    return out, collect.collect_bars(spark, f"{base_dir}/bar_landing*.parquet", out, f"{out}/checkpoint")
+
+
+def quarantined_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed rows that collection has rejected, after ingesting what is new."""
+    return collect.read_quarantine(spark, _collected(spark, base_dir)[0])
+
+
 def collection_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ingest.collection_ledger(inp.tickers(spark, base_dir), inp.bars(spark, base_dir))
+    """The ledger of all landed bars; it is written, with the failed tickers as a list of their own."""
+    out = inp.new_run(inp.data_work_dir(spark, base_dir, "ledgers"))
+    return collect.write_ledger(inp.tickers(spark, base_dir), inp.bars(spark, base_dir), out)
 
 
 def pending_tickers(spark: SparkSession, base_dir: str, stop_at=STOP_AT) -> DataFrame:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators import search
-from marketframe.session import work_path
+from marketframe.session import path_exists, work_path
 from marketframe.sources import bars as bars_src
 from marketframe.sources import fundamentals as fund_src
 from marketframe.sources.tables import read_table
 
 AS_OF = "2025-12-31"
+# Part of the name of every derived folder; raise it when a stored table changes its meaning.
+LAYOUT = 2
 
 
 def _fingerprint(spark: SparkSession, base_dir: str) -> str:
@@ -21,11 +25,11 @@ def _fingerprint(spark: SparkSession, base_dir: str) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(base_dir)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = fs.makeQualified(path).toString()
-    entries = sorted(
-        f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}" for st in fs.listStatus(path)
-    )
-    return qualified + "|" + "|".join(entries)
+    files, entries = fs.listFiles(path, True), []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join([fs.makeQualified(path).toString(), str(LAYOUT), *sorted(entries)])
 
 
 def data_work_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
@@ -37,6 +41,26 @@ def data_work_dir(spark: SparkSession, base_dir: str, *parts: str) -> str:
     return work_path(spark, f"data-{digest}", *parts)
 
 
+def stream_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder of a stream over a data folder; it stays the same when files are added."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base_dir)
+    qualified = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return work_path(spark, f"stream-{hashlib.sha1(qualified.encode()).hexdigest()[:12]}", name)
+
+
+def new_run(folder: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return f"{folder}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_run(spark: SparkSession, folder: str, last_step: str) -> str | None:
+    """The folder of the latest run that completed ``last_step``, the last table it writes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted((st.getPath().toString() for st in fs.listStatus(path)), reverse=True) if fs.exists(path) else []
+    return next((r for r in runs if path_exists(spark, f"{r}/{last_step}/_SUCCESS")), None)
+
+
 def landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "bar_landing")
 

@@ -16,10 +16,14 @@ from marketframe.operators import recurrences as rec
 from marketframe.operators import regime as reg
 from marketframe.plans import inputs as inp
 from marketframe.sources import bars as bars_src
-from marketframe.session import path_exists
 from marketframe.sources.tables import SCHEMAS, require_columns
 
 KEY = ["ticker", "date"]
+MANIFEST_SCHEMA = (
+    "feature_cols array<string>, total_rows bigint, unique_tickers bigint, dead_zone double, forward_days int, "
+    "start_date date, end_date date, up bigint, down bigint, skipped array<struct<ticker:string,bars:bigint>>, "
+    "error_tickers array<string>, created_at timestamp"
+)
 
 
 def _indicator(spark, base_dir, fn, cols) -> DataFrame:
@@ -142,7 +146,16 @@ def feature_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def engineer_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and write the training panel with its manifest; return the written panel."""
-    return write_feature_panel(spark, base_dir, inp.data_work_dir(spark, base_dir, "features"))
+    return write_feature_panel(spark, base_dir, inp.new_run(inp.data_work_dir(spark, base_dir, "features")))
+
+
+def panel_run(spark: SparkSession, base_dir: str) -> str:
+    """The folder of the latest complete run of ``engineer_features``, which runs first if there is none."""
+    runs = inp.data_work_dir(spark, base_dir, "features")
+    if (out := inp.latest_run(spark, runs, "manifest")) is None:
+        out = inp.new_run(runs)
+        write_feature_panel(spark, base_dir, out)
+    return out
 
 
 def panel_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,10 +164,12 @@ def panel_table(spark: SparkSession, base_dir: str) -> DataFrame:
     Jobs that read the panel more than once (split, weights, scoring) use
     this table instead of recomputing the panel per read.
     """
-    out = inp.data_work_dir(spark, base_dir, "features")
-    if not path_exists(spark, f"{out}/features/_SUCCESS") or not path_exists(spark, f"{out}/manifest/_SUCCESS"):
-        return write_feature_panel(spark, base_dir, out)
-    return spark.read.parquet(f"{out}/features")
+    return spark.read.parquet(f"{panel_run(spark, base_dir)}/features")
+
+
+def feature_panel_manifest_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The manifest that ``engineer_features`` wrote beside the latest panel, read from its file."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(f"{panel_run(spark, base_dir)}/manifest")
 
 
 def write_feature_panel(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -173,12 +188,9 @@ def write_feature_panel(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     panel.sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(f"{out_dir}/features")
     skipped = bars_src.min_history(inp.bars(spark, base_dir), 60)
     skipped.write.mode("overwrite").json(f"{out_dir}/skipped_tickers")
-    features = spark.read.parquet(f"{out_dir}/features")
-    manifest = feat.feature_manifest(features, spark.read.json(f"{out_dir}/skipped_tickers",
-                                                                schema="ticker string, bars bigint"),
-                                     spark.read.json(f"{out_dir}/error_tickers", schema="ticker string, error string"))
-    manifest.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest")
-    return features
+    manifest = manifest_of(spark, out_dir).withColumn("created_at", F.current_timestamp())
+    manifest.coalesce(1).write.option("ignoreNullFields", False).mode("overwrite").json(f"{out_dir}/manifest")
+    return spark.read.parquet(f"{out_dir}/features")
 
 
 def null_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,9 +206,15 @@ def label_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = feature_rows(spark, base_dir)
-    return feat.feature_manifest(feat.complete_rows(rows), bars_src.min_history(inp.bars(spark, base_dir), 60),
-                                 feat.error_tickers(rows))
+    """The manifest of the latest written panel, computed from the tables of that run."""
+    return manifest_of(spark, panel_run(spark, base_dir))
+
+
+def manifest_of(spark: SparkSession, out_dir: str) -> DataFrame:
+    return feat.feature_manifest(
+        spark.read.parquet(f"{out_dir}/features"),
+        spark.read.schema("ticker string, bars bigint").json(f"{out_dir}/skipped_tickers"),
+        spark.read.schema("ticker string, error string").json(f"{out_dir}/error_tickers"))
 
 
 def latest_features(spark: SparkSession, base_dir: str, as_of=inp.AS_OF, months: int = 6) -> DataFrame:

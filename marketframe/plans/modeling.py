@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketframe.functions.columns import FEATURE_COLUMNS
 from marketframe.operators import evaluation as ev
 from marketframe.operators import features as feat
 from marketframe.operators import model as mdl
 from marketframe.plans import inputs as inp
 from marketframe.plans.market import latest_features, panel_table
 from marketframe.session import path_exists
+from marketframe.sources.tables import require_columns
 
 # Round ceiling and patience of the registered training job.
 JOB_MAX_ROUNDS = 1000
@@ -64,14 +66,25 @@ def score_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_direction_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    d = ensure_model(spark, base_dir)
+    """Train the model first if this data folder has none, then check and evaluate the saved one."""
+    return evaluate_saved_model(spark, ensure_model(spark, base_dir), panel_table(spark, base_dir))
+
+
+def evaluate_saved_model(spark: SparkSession, d: str, panel: DataFrame) -> DataFrame:
+    """Stored against recomputed metrics of the model in folder ``d``.
+
+    Fails when the model or one of its feature columns is missing. Whether both
+    classes are predicted is written beside the model.
+    """
     for c in ["gbt", "manifest"]:
         if not path_exists(spark, f"{d}/{c}"):
             raise FileNotFoundError(f"the saved model is missing {c} under {d}")
+    require_columns(panel, FEATURE_COLUMNS, "the feature panel")
     split_date = mdl.read_manifest(spark, d).first()["split_date"]
-    panel = feat.drop_nonfinite(panel_table(spark, base_dir))
+    panel = feat.drop_nonfinite(panel)
     test = panel.filter(F.col("date") > F.lit(split_date))
     scored = mdl.score_panel(test, mdl.load_model(d)).join(test.select("ticker", "date", "label"), ["ticker", "date"])
+    mdl.both_classes_predicted(scored).write.parquet(inp.new_run(f"{d}/both_classes"))
     return mdl.evaluate_direction_model(spark, d, scored)
 
 
@@ -81,6 +94,15 @@ def best_iteration(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.best_iteration(mdl.staged_margins(test, f"{d}/probe"), JOB_PATIENCE)
 
 
+def staged_validation_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The validation AUC after every boosting round up to the one at which growth ends."""
+    d = ensure_model(spark, base_dir)
+    test = spark.read.parquet(inp.data_work_dir(spark, base_dir, "split_panel")).filter(F.col("split") == "test")
+    staged = mdl.staged_margins(test, f"{d}/probe")
+    auc = ev.roc_auc(staged, by="round", score="margin").select("round", "auc").checkpoint()
+    return auc.join(F.broadcast(mdl.stopping_round(auc, JOB_PATIENCE).select("stopped_at")), F.col("round") <= F.col("stopped_at")).select("round", "auc")
+
+
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     d = ensure_model(spark, base_dir)
     return spark.read.parquet(f"{d}/importance")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketframe.operators import news, report, risk, search, valuation
 from marketframe.plans import inputs as inp
+from marketframe.plans.modeling import predict_direction_trained
 from marketframe.sources.tables import read_table
 
 
@@ -40,8 +41,17 @@ def _requested_fundamentals(spark, base_dir, tickers, as_of=inp.AS_OF) -> DataFr
 
 
 def risk_flags(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataFrame:
+    """The risk table of every listed ticker, written and read back."""
     t = inp.tickers(spark, base_dir)
-    return risk.risk_flags(t, price_snapshot(spark, base_dir, as_of), _requested_fundamentals(spark, base_dir, t, as_of))
+    out = risk.risk_flags(t, price_snapshot(spark, base_dir, as_of), _requested_fundamentals(spark, base_dir, t, as_of))
+    return _written(spark, base_dir, out, "risk")
+
+
+def _written(spark: SparkSession, base_dir: str, table: DataFrame, name: str) -> DataFrame:
+    """Write a result to a folder of this run and read it back."""
+    path = inp.new_run(inp.data_work_dir(spark, base_dir, name))
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def analyst_upside(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,9 +122,7 @@ def news_sentiment(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataF
     """The full news job; writes the sentiment table and returns it."""
     out = news.news_sentiment(_feeds(spark, base_dir), inp.tickers(spark, base_dir), inp.universe(spark, base_dir),
                               read_table(spark, base_dir, "lexicon"), as_of)
-    path = inp.data_work_dir(spark, base_dir, "sentiment")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, base_dir, out, "sentiment")
 
 
 # --- verdict and report --------------------------------------------------------
@@ -145,6 +153,14 @@ def chart_series(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataFra
     return report.chart_series(inp.tickers(spark, base_dir), recent, risk.price_snapshot(recent))
 
 
+def fact_sheet(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataFrame:
+    """Every figure behind the memo in one typed row per ticker, for screening and comparing companies."""
+    parts = _verdict_inputs(spark, base_dir, as_of)
+    parts["prediction"] = predict_direction_trained(spark, base_dir)
+    parts["benchmark"] = inp.rekey(parts["tickers"], valuation.sector_benchmark(inp.latest_fundamentals(spark, base_dir, as_of)))
+    return report.fact_sheet(parts)
+
+
 def extract_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.extract_verdicts(read_table(spark, base_dir, "memos"))
 
@@ -156,9 +172,7 @@ def report_rows(spark: SparkSession, base_dir: str, predictions: DataFrame | Non
     t = parts["tickers"]
     recent = inp.recent_bars(spark, base_dir, as_of)
     if predictions is None:
-        from marketframe.plans.modeling import predict_direction
-
-        predictions = predict_direction(spark, base_dir).checkpoint()
+        predictions = predict_direction_trained(spark, base_dir).checkpoint()
     parts.update(
         tags=search.market_tag(inp.universe(spark, base_dir)),
         prediction=predictions,
@@ -169,11 +183,24 @@ def report_rows(spark: SparkSession, base_dir: str, predictions: DataFrame | Non
 
 def research_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the report, write it as a table and as one JSON document per ticker."""
-    out = inp.data_work_dir(spark, base_dir, "report")
-    report_rows(spark, base_dir).write.mode("overwrite").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
-    report.render_memo(table).select("json").write.mode("overwrite").text(f"{out}/json")
-    return table
+    return spark.read.parquet(f"{_write_report(spark, base_dir)}/table")
+
+
+def _write_report(spark: SparkSession, base_dir: str) -> str:
+    out = inp.new_run(inp.data_work_dir(spark, base_dir, "report"))
+    report_rows(spark, base_dir).drop("prediction_status").write.parquet(f"{out}/table")
+    report.render_memo(spark.read.parquet(f"{out}/table")).select("ticker", "json").write.parquet(f"{out}/json")
+    return out
+
+
+def report_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's research report as one JSON document, from the table written with the report."""
+    return spark.read.parquet(f"{_write_report(spark, base_dir)}/json")
+
+
+def chart_from_closes(spark: SparkSession, base_dir: str, as_of=inp.AS_OF) -> DataFrame:
+    """Chart points for the recent closes of every ticker, taken as lists without dates."""
+    return report.chart_from_closes(price_snapshot(spark, base_dir, as_of), as_of)
 
 
 def memo_facts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and models below it,
-    so that every executor and a restarted driver can reach them.
+    so that every executor can reach them. The folder is the same in every
+    session with the same setting, so a later session finds them too.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    if not spark.sparkContext.getCheckpointDir():
         d = spark.conf.get("spark.checkpoint.dir", None)
         if not d:
             # Unset: fall back to a folder below the session's warehouse,
@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
                 raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
             d = warehouse.rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(d)
-        d = spark.sparkContext.getCheckpointDir()
-    return d.rstrip("/")
+    # Spark adds a folder with a random name for each session.
+    return spark.sparkContext.getCheckpointDir().rstrip("/").rpartition("/")[0]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

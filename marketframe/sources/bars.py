@@ -15,9 +15,11 @@ from marketframe.functions.exprs import SQL_STRIP, add_months_literal, to_date_v
 BAR_FIELDS = ["ticker", "date", "open", "high", "low", "close", "volume"]
 
 
-def normalize_bars(landing: DataFrame) -> DataFrame:
+def normalize_bars(landing: DataFrame, *others: str) -> DataFrame:
     """Map every landed row to the bar schema and mark whether it is valid.
 
+    ``others`` names further columns to keep.
+
     Keeps repeats: the result has exactly one row per landed row. A row is
     valid when its date parses and all four prices and the volume are present.
     """
@@ -29,7 +31,7 @@ def normalize_bars(landing: DataFrame) -> DataFrame:
         "try_to_date(substring(`Date`, 1, 10), 'yyyy-MM-dd') AS date",
         *[price(c) for c in ["Open", "High", "Low", "Close"]],
         "CAST(Volume AS BIGINT) AS volume",
-        "landed_at",
+        "landed_at", *others,
     )
     valid = " AND ".join(f"{c} IS NOT NULL" for c in ["date", "open", "high", "low", "close", "volume"])
     return out.selectExpr("*", f"({valid}) AS valid")

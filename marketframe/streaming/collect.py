@@ -25,50 +25,64 @@ from marketframe.sources.bars import first_landed, invalid_reason, normalize_bar
 from marketframe.sources.tables import SCHEMAS
 
 
+BARS = "ticker string, date date, open double, high double, low double, close double, volume bigint, year int"
+QUARANTINE = (
+    "ticker string, date_text string, open double, high double, low double, close double, volume bigint, "
+    "landed_at timestamp, reason string, batch bigint"
+)
+
+
 def bars_path(out_dir: str) -> str:
     return f"{out_dir}/bars"
 
 
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that may have no rows or files yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_bars(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(bars_path(out_dir)).select(*BAR_COLUMNS)
+    return _table(spark, bars_path(out_dir), BARS).select(*BAR_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected row as it landed, with the reason and the batch that rejected it."""
+    return _table(spark, f"{out_dir}/quarantine", QUARANTINE)
 
 
 def _process_batch(out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        n = normalize_bars(batch)
-        ok = F.col("valid") & F.col("ticker").isNotNull() & (F.col("ticker") != "")
-        bad = n.filter(~ok).withColumn("reason", invalid_reason()).withColumn("batch_id", F.lit(batch_id))
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        fresh = first_landed(n.filter(ok)).withColumn("year", F.year("date"))
+        landed = F.struct(*batch.columns).alias("landed")
+        n = normalize_bars(batch.select("*", landed), "landed").persist()
+        bad = n.filter("NOT valid").withColumn("reason", invalid_reason()).selectExpr(
+            "landed.ticker", "landed.Date AS date_text", "landed.Open AS open", "landed.High AS high", "landed.Low AS low",
+            "landed.Close AS close", "landed.Volume AS volume", "landed_at", "reason")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        fresh = first_landed(n.filter("valid AND ticker <> ''")).withColumn("year", F.year("date"))
         target = bars_path(out_dir)
-        if path_exists(spark, target):
-            years = fresh.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
-            if years is None or years["lo"] is None:
-                return
-            stored = spark.read.parquet(target).filter(
-                (F.col("year") >= years["lo"]) & (F.col("year") <= years["hi"])
-            ).select("ticker", "date", "year")
-            fresh = fresh.join(stored, ["ticker", "date", "year"], "left_anti")
-        fresh.select(*BAR_COLUMNS, "year").write.mode("append").partitionBy("year").parquet(target)
+        years = fresh.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+        if years["lo"] is not None:
+            stored = _table(spark, target, BARS).filter(F.col("year").between(years["lo"], years["hi"]))
+            fresh = fresh.join(stored.select("ticker", "date", "year"), ["ticker", "date", "year"], "left_anti")
+            fresh.select(*BAR_COLUMNS, "year").write.mode("append").partitionBy("year").parquet(target)
+        n.unpersist()
 
     return run
 
 
-def collect_bars(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                 file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every landed file of ``landing_dir`` not yet processed.
+def collect_bars(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest every landed file not yet processed.
 
-    ``file_glob`` restricts the files read (for example ``bar_landing*.parquet``).
-    Returns the bars table. Stopping and restarting at any point, or running
+    ``landing`` is a pattern such as ``/data/bar_landing*.parquet``; what it
+    matches may be single files or folders of part files. Returns the bars table. Stopping and restarting at any point, or running
     again over the same input, yields the same table.
     """
     reader = spark.readStream.schema(SCHEMAS["bar_landing"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(landing_dir)
+    stream = reader.parquet(landing)
     q = (
         stream.writeStream.foreachBatch(_process_batch(out_dir))
         .option("checkpointLocation", checkpoint)

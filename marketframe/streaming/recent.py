@@ -1,12 +1,12 @@
 """Each user's most recently picked tickers, maintained from the search stream.
 
-Search events arrive in server-receive order, some of them late by client
-time and some delivered twice. The stream drops repeated event ids within a
-receive-time watermark, keeps the latest client time per (user, ticker) in
-the state store, and each micro-batch merges its updated pairs into the
-per-user top list. Because a pair's latest time only grows, the new top list
-of a user is the top of (old top list + updated pairs), so a batch touches
-only the list table and its own updates.
+Search events arrive in server-receive order, some of them very late and some
+delivered twice. Each micro-batch drops repeated event ids and reduces its events
+to the latest client time per (user, ticker), then merges these into the per-user
+top list. An event that comes again in a later batch changes nothing, as only the
+latest time of a pair counts. Because that time only grows, the new top list of a
+user is the top of (old top list + updated pairs), so no event is too late and no
+state is kept besides the lists.
 
 Each batch writes a complete snapshot under its batch id; a replayed batch
 rewrites the same snapshot from the previous one, so restarts are safe.
@@ -54,10 +54,11 @@ def read_recent(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _merge_batch(out_dir: str, n: int):
-    def run(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
+    def run(events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        picked = events.dropDuplicates(["event_id"]).filter("ticker IS NOT NULL")
         prev = [i for i in snapshot_ids(spark, out_dir) if i < batch_id]
-        rows = updates.select("user_id", "ticker", "last_ts")
+        rows = picked.selectExpr("user_id", "ticker", "ts AS last_ts")
         if prev:
             old = spark.read.schema(LIST_SCHEMA).parquet(f"{out_dir}/batch={prev[-1]}")
             rows = rows.unionByName(old.select("user_id", "ticker", "last_ts"))
@@ -67,21 +68,18 @@ def _merge_batch(out_dir: str, n: int):
     return run
 
 
-def recent_searches_stream(spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, n: int = 5,
-                           file_glob: str | None = None, max_files_per_trigger: int | None = None,
-                           dedup_delay: str = "1 hour") -> DataFrame:
-    """Process every search event file of ``log_dir`` not yet read; return the per-user list."""
+def recent_searches_stream(spark: SparkSession, log: str, out_dir: str, checkpoint: str, n: int = 5,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process every search event file not yet read; return the per-user list.
+
+    ``log`` is a pattern such as ``/data/search_log*.parquet``; what it matches
+    may be single files or folders of part files.
+    """
     reader = spark.readStream.schema(SCHEMAS["search_log"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    events = reader.parquet(log_dir)
-    once = events.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["event_id"])
-    picked = once.filter(F.col("ticker").isNotNull())
-    latest = picked.groupBy("user_id", "ticker").agg(F.max("ts").alias("last_ts"))
     q = (
-        latest.writeStream.outputMode("update")
+        reader.parquet(log).writeStream
         .foreachBatch(_merge_batch(out_dir, n))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
-import string
+import unicodedata
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -40,7 +40,8 @@ def caps(w):
 
 
 def score(title, lex):
-    toks = [t.strip(string.punctuation) for t in title.split()]
+    marks = "".join(c for c in set(title) if unicodedata.category(c)[0] in "PS")
+    toks = [t.strip(marks) for t in title.split()]
     toks = [t for t in toks if t]
     mixed = any(not caps(t) for t in toks)
     low = [t.lower() for t in toks]

@@ -56,9 +56,9 @@ def test_expected_counts_weigh_all_paths(model):
 
 def test_scores_of_texts(spark):
     rng = random.Random(3)
-    nouns, verbs = [f"Noun{i}" for i in range(40)], [f"verb{i}" for i in range(40)]
+    topics = [[f"Topic{k}word{i}" for i in range(30)] for k in range(4)]
     texts: list[str | None] = [None, "", " \n", "unseen words only", "É é\x0bE e"]
-    texts += [" ".join(f"{rng.choice(nouns)} {rng.choice(verbs)}" for _ in range(rng.randrange(5, 60))) for _ in range(300)]
+    texts += [" ".join(rng.choices(rng.choice(topics), k=rng.randrange(10, 120))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, i % 7 == 3, "clash") for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean, score string")
     got = {r.doc_id: r for r in score_texts(docs.repartition(3)).collect()}
 
@@ -69,7 +69,7 @@ def test_scores_of_texts(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens, got[i].held_out) == (len(ws), sum(w in counts for w in ws), n, i % 7 == 3)
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in ws), rel_tol=1e-9)
         assert math.isfinite(got[i].score) and got[i].score < 0
-    # Nouns and verbs alternate, which word frequencies alone don't tell.
+    # A text keeps to its topic, which word frequencies alone don't tell.
     held = [r for i, r in got.items() if i % 7 == 3 and i > 4]
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 

@@ -66,7 +66,7 @@ def longest_matches(texts: list[bytes]) -> np.ndarray:
     new = np.concatenate([[True], (np.diff(eight[order]) != 0) | (np.diff(short[order]) != 0)])
     ranks, reach = [np.empty(n, "i8")], 8
     ranks[0][order] = np.cumsum(new)
-    while reach < sizes.max():
+    while reach < sizes.max() and ranks[-1].max() < n:
         rank, after = ranks[-1], np.arange(n) + reach
         following = np.where(after < ends, rank[np.minimum(after, n - 1)], 0)
         key = rank * (n + 1) + following
@@ -74,7 +74,6 @@ def longest_matches(texts: list[bytes]) -> np.ndarray:
         ranks.append(np.empty(n, "i8"))
         ranks[-1][order] = np.cumsum(np.concatenate([[True], np.diff(key[order]) != 0]))
         reach *= 2
-    order = np.argsort(ranks[-1], kind="stable")
 
     starts = np.zeros(n, bool)
     starts[np.cumsum(sizes[:-1])] = starts[0] = True
@@ -136,7 +135,7 @@ def _stretches(docs: DataFrame, length: int, counting: bool) -> DataFrame:
     return docs.mapInArrow(run, "anchor long" if counting else "doc_id long, first long, n long, anchor long, whole long")
 
 
-def _indexed(texts: DataFrame, length: int, together: int = 1 << 20) -> DataFrame:
+def _indexed(texts: DataFrame, length: int, together: int = 1 << 16) -> DataFrame:
     """Index stretches that share anchors, about ``together`` bytes at a time, and give their repeated windows."""
 
     def result(held):

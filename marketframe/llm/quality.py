@@ -102,9 +102,12 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(np.clip(above_u[best] / above_g[best], 0.05, 0.98))
 
 
-def _features_of(docs: DataFrame, sample: int, seed: int) -> np.ndarray:
-    """Features of at most ``sample`` documents, those whose hashed ids come first."""
-    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample)
+def _features_of(docs: DataFrame, ids: DataFrame, sample: int, seed: int) -> np.ndarray:
+    """Features of at most ``sample`` of the documents named in ``ids``, those whose hashed ids come first.
+
+    Ids are chosen before any text is read, so no text is shuffled.
+    """
+    chosen = ids.distinct().orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(sample)
 
     def run(batches):
         for batch in slices(batches, "text"):
@@ -113,7 +116,7 @@ def _features_of(docs: DataFrame, sample: int, seed: int) -> np.ndarray:
 
     # At most ``sample`` ids are sent to every task, and as many rows of features come back.
     rows = docs.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(run, "features array<double>").collect()
-    return np.array([r.features for r in rows]).reshape(len(rows), -1)
+    return np.array([r.features for r in rows])
 
 
 def train_quality(docs: DataFrame, good: DataFrame, sample: int = 10_000) -> Network | None:
@@ -122,11 +125,11 @@ def train_quality(docs: DataFrame, good: DataFrame, sample: int = 10_000) -> Net
     At most ``sample`` texts of each kind are used. Without any good text there
     is nothing to learn, and the result is None.
     """
-    docs = docs.select("doc_id", "text")
-    trusted = _features_of(docs.join(good.select("doc_id").distinct(), "doc_id"), sample, 1)
+    docs, ids = docs.select("doc_id", "text"), docs.select("doc_id")
+    trusted = _features_of(docs, ids.join(good.select("doc_id"), "doc_id", "left_semi"), sample, 1)
     if len(trusted) < 2:
         return None
-    unlabelled = _features_of(docs, sample, 2)
+    unlabelled = _features_of(docs, ids, sample, 2)
     return Network(np.concatenate([trusted, unlabelled])).fit(trusted, unlabelled, estimate_prior(trusted, unlabelled))
 
 

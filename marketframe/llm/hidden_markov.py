@@ -39,9 +39,9 @@ def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
             hashes = [xxhash.xxh3_64_intdigest(w) for w in words]
             hashes[0] = END
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
-                (xxhash.xxh3_64_intdigest(tokens, len(rows)) >> 1, pa.int64()), ([r[0] for r in rows], pa.list_(pa.int64())), ([r[1] for r in rows], pa.list_(pa.bool_())),
+                ([r[0] for r in rows], pa.list_(pa.int64())), ([r[1] for r in rows], pa.list_(pa.bool_())),
                 ([len(r[2]) for r in rows], pa.list_(pa.int32())), (tokens.tobytes(), pa.binary()), (np.array(hashes, "u8").view("i8"), pa.list_(pa.int64())),
-                (np.bincount(tokens[trained], minlength=len(words)), pa.list_(pa.int64())))], names=["block", "doc_ids", "held_out", "lengths", "tokens", "words", "counts"])
+                (np.bincount(tokens[trained], minlength=len(words)), pa.list_(pa.int64())))], names=["doc_ids", "held_out", "lengths", "tokens", "words", "counts"])
 
         words[b""] = 0  # the end mark; no word is empty
         for batch in slices(batches, "text"):
@@ -59,7 +59,7 @@ def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
             yield block()
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(
-        run, "block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<long>, counts array<long>")
+        run, "doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<long>, counts array<long>")
 
 
 def encode_corpus(docs: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
     logarithm of the words' probabilities given their symbols) and ``symbols``.
     Words are counted over all documents that are not held out.
     """
-    blocks = stored(_blocks(docs), "word-blocks")
+    blocks = stored(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "word-blocks")  # written, so the ids stay
     words = blocks.selectExpr("block", "inline(arrays_zip(words, counts, sequence(0, size(words) - 1)))").toDF("block", "word", "c", "place")
     totals = stored(words.groupBy("word").agg(F.sum("c").alias("c")).where("c > 0"), "word-counts")
     n, v = totals.selectExpr("coalesce(sum(c), 0)", "count(*)").first()
@@ -172,24 +172,20 @@ def _pieces(symbols: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, sizes
 
 
-def train(sequences: DataFrame, states: int = 12, passes: int = 2, sample: int = 1500, warm_up: int = 25, seed: int = 0) -> HiddenMarkovModel:
-    """Learn from all ``symbols``, in ``passes`` over the whole table.
+def train(sequences: DataFrame, states: int = 12, rounds: int = 27, seed: int = 0) -> HiddenMarkovModel:
+    """Learn from all ``symbols``, in ``rounds`` over the whole table.
 
-    The starting point comes from ``warm_up`` rounds on at most ``sample``
-    sequences. Without any sequence all symbols are equally likely.
+    At the start the uses of each symbol are dealt to the states at random.
+    Without any sequence all symbols are equally likely.
     """
     rng = np.random.default_rng(seed)
     size = FREQUENT + CLASSES
     model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.3 / states) + 0.7 * np.eye(states), np.full((size, states), 1 / size))
-    first = [r.symbols for r in sequences.orderBy(F.xxhash64("doc_id")).select("symbols").limit(sample).collect()]
-    if not first:
+    uses = _counts(sequences, model)[2].sum(axis=1, keepdims=True)
+    if not uses.any():
         return model
-    pieces, sizes = _pieces([s[: 40 * PIECE] for s in first])  # the starting point needs no more of a long text
-    uniform = np.bincount(pieces.ravel(), minlength=size)[:, None] * rng.dirichlet(np.ones(states), size)
-    model = model.refit(np.ones(states), model.move * 1000, uniform)
-    for _ in range(warm_up):
-        model = model.refit(*model.expected_counts(pieces, sizes))
-    for _ in range(passes):
+    model = model.refit(np.ones(states), model.move * 1000, uses * rng.dirichlet(np.ones(states), size))
+    for _ in range(rounds):
         model = model.refit(*_counts(sequences, model))
     return model
 

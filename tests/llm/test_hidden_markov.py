@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -74,5 +75,17 @@ def test_scores_of_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def test_every_round_learns_from_the_whole_table(spark, monkeypatch):
+    here, count = os.getpid(), HiddenMarkovModel.expected_counts
+
+    def in_tasks_only(*args):
+        assert os.getpid() != here, "texts were gathered in one process to learn from them"
+        return count(*args)
+
+    monkeypatch.setattr(HiddenMarkovModel, "expected_counts", in_tasks_only)
+    docs = spark.createDataFrame([(i, f"a{i % 5} b{i % 3} c", i % 7 == 3) for i in range(50)], "doc_id long, text string, held_out boolean")
+    assert score_texts(docs).where("score < 0").count() == 50
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, held_out boolean")).count() == 0

@@ -1,12 +1,13 @@
 """A hidden Markov language model over words.
 
-A text is a sequence of words and an end mark. Latent states emit symbols: each
-frequent word is a symbol, and all others share ``CLASSES`` symbols by their
-hash. A word of a shared symbol then has the probability of its count in
-training, so every word keeps its own probability while the size of the model
-stays fixed. Words that training lacks get what words seen once suggest.
-Training is the Baum-Welch algorithm, its expected counts summed over all
-partitions. Texts are cut into pieces of ``PIECE`` symbols for training only.
+A text is a sequence of words and an end mark. Latent states emit words, and
+every word of the training texts has its own probability in each state. These
+don't fit on one machine, so they are kept by block of texts, for the words of
+that block. Training is the Baum-Welch algorithm: each round, every block counts
+how often its words are expected in each state, and the counts of a word are
+summed over all blocks and sent back to those that have it. Words that training
+lacks get what words seen once suggest. Texts are cut into pieces of ``PIECE``
+words for training only.
 """
 
 from __future__ import annotations
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 
 from marketframe.llm.batches import slices, stored
 from marketframe.llm.quality import held_out
+from marketframe.session import fresh_work_path
 
-FREQUENT, CLASSES, PIECE = 3072, 1024, 64
+STATES, PIECE = 12, 64
 END = 0  # in place of a word's hash
+COUNTS = "part int, block long, words binary, uses binary, states binary"
 
 
 def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
-    """Texts as positions in a list of the block's own words, about ``together`` words to a block."""
+    """Texts as positions in the block's own words, which are sorted by hash, about ``together`` words to a block."""
 
     def run(batches):
         words: dict[bytes, int] = {}
@@ -36,12 +39,15 @@ def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
         def block():
             tokens = np.concatenate([t for *_, t in rows])
             trained = np.repeat([not h for _, h, _ in rows], [len(t) for *_, t in rows])
-            hashes = [xxhash.xxh3_64_intdigest(w) for w in words]
-            hashes[0] = END
+            hashes = np.array([END, *(xxhash.xxh3_64_intdigest(w) for w in words if w)], "u8")
+            order = np.argsort(hashes, kind="stable")  # the end mark stays first
+            place = np.empty(len(order), "u4")
+            place[order] = np.arange(len(order))
+            tokens = place[tokens]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
-                ([r[0] for r in rows], pa.list_(pa.int64())), ([r[1] for r in rows], pa.list_(pa.bool_())),
-                ([len(r[2]) for r in rows], pa.list_(pa.int32())), (tokens.tobytes(), pa.binary()), (np.array(hashes, "u8").view("i8"), pa.list_(pa.int64())),
-                (np.bincount(tokens[trained], minlength=len(words)), pa.list_(pa.int64())))], names=["doc_ids", "held_out", "lengths", "tokens", "words", "counts"])
+                ([r[0] for r in rows], pa.list_(pa.int64())), ([r[1] for r in rows], pa.list_(pa.bool_())), ([len(r[2]) for r in rows], pa.list_(pa.int32())),
+                (tokens.tobytes(), pa.binary()), (hashes[order].tobytes(), pa.binary()), (np.bincount(tokens[trained], minlength=len(words)).tobytes(), pa.binary()), (len(words), pa.int64()))],
+                names=["doc_ids", "held_out", "lengths", "tokens", "words", "uses", "size"])
 
         words[b""] = 0  # the end mark; no word is empty
         for batch in slices(batches, "text"):
@@ -59,53 +65,7 @@ def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
             yield block()
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(
-        run, "doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words array<long>, counts array<long>")
-
-
-def encode_corpus(docs: DataFrame) -> DataFrame:
-    """Symbols and count statistics of every document (``doc_id``, ``text``, ``held_out``).
-
-    Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
-    ``base_score`` (log10 of the smoothed word frequencies), ``inner`` (natural
-    logarithm of the words' probabilities given their symbols) and ``symbols``.
-    Words are counted over all documents that are not held out.
-    """
-    blocks = stored(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "word-blocks")  # written, so the ids stay
-    words = blocks.selectExpr("block", "inline(arrays_zip(words, counts, sequence(0, size(words) - 1)))").toDF("block", "word", "c", "place")
-    totals = stored(words.groupBy("word").agg(F.sum("c").alias("c")).where("c > 0"), "word-counts")
-    n, v = totals.selectExpr("coalesce(sum(c), 0)", "count(*)").first()
-    frequent = totals.where(f"word <> {END}").orderBy(F.desc("c"), "word").limit(FREQUENT - 1)  # a fixed number of rows
-    ranked = frequent.selectExpr("word", "cast(row_number() over (order by c desc, word) as int) symbol")
-    shared = f"if(word = {END}, 0, {FREQUENT} + cast(pmod(word, {CLASSES}) as int))"
-    marked = stored(totals.join(F.broadcast(ranked), "word", "left").selectExpr("word", "c", f"coalesce(symbol, {shared}) symbol"), "word-symbols")
-    mass, once = np.zeros(FREQUENT + CLASSES), np.zeros(FREQUENT + CLASSES)
-    for symbol, c, singles in marked.where(f"symbol >= {FREQUENT}").groupBy("symbol").agg(F.sum("c"), F.expr("count_if(c = 1)")).collect():
-        mass[symbol], once[symbol] = c, max(singles, 1)
-    once[FREQUENT:] = np.maximum(once[FREQUENT:], 1)
-    known = words.join(marked.withColumnRenamed("c", "total"), "word", "left").selectExpr(
-        "block", "struct(place, coalesce(total, 0L) c, coalesce(symbol, " + shared + ") s) w").groupBy("block").agg(F.collect_list("w").alias("known"))
-    found = known.selectExpr("block", "known.place place", "known.c c", "known.s s")
-
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                place, c, s = (batch.column(x)[i].values.to_numpy() for x in ("place", "c", "s"))
-                count, symbol = np.empty(len(place), "f8"), np.empty(len(place), "u2")
-                count[place], symbol[place] = c, s
-                alone = symbol < FREQUENT
-                inner = np.where(alone, 0, np.log(np.where(count > 0, count, once[symbol]) / np.where(alone, 1, mass[symbol] + once[symbol])))
-                base = np.log10((count + 1) / (n + v + 1))
-                tokens, lengths = np.frombuffer(batch.column("tokens")[i].as_buffer(), "u4"), batch.column("lengths")[i].values.to_numpy()
-                starts = np.cumsum(lengths) - lengths
-                sums = [np.add.reduceat(x[tokens], starts) for x in (count > 0, base, inner)] if len(tokens) else [[]] * 3
-                coded = symbol[tokens]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_ids")[i].values, batch.column("held_out")[i].values, pa.array(lengths, pa.int64()), pa.array(np.add.reduceat((count > 0).astype("i8")[tokens], starts)),
-                    pa.array(np.full(len(lengths), n)), pa.array(sums[1]), pa.array(sums[2]), pa.array([coded[a : a + k].tobytes() for a, k in zip(starts, lengths, strict=True)])],
-                    names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "inner", "symbols"])
-
-    joined = blocks.select("block", "doc_ids", "held_out", "lengths", "tokens").join(found, "block")
-    return stored(joined.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, inner double, symbols binary"), "symbol-sequences")
+        run, "doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, words binary, uses binary, size long")
 
 
 @dataclass
@@ -121,12 +81,12 @@ class HiddenMarkovModel:
         n, steps = pieces.shape
         states = len(self.start)
         forward, scale = np.zeros((steps, n, states), "f4"), np.ones((steps, n, 1), "f4")
-        emitted = self.emit.astype("f4")[pieces.T]
+        emitted = self.emit.astype("f4").take(pieces.T, axis=0)
         active = [int(np.searchsorted(-sizes, -t, "left")) for t in range(steps)]  # pieces longer than t
         for t in range(steps):
             m = active[t]
             a = (self.start if t == 0 else forward[t - 1, :m] @ self.move.astype("f4")) * emitted[t, :m]
-            scale[t, :m] = a.sum(axis=1, keepdims=True)
+            scale[t, :m] = a @ np.ones((states, 1), "f4")
             forward[t, :m] = a / scale[t, :m]
         backward, moves = np.ones((n, states), "f4"), np.zeros((states, states))
         for t in range(steps - 1, 0, -1):
@@ -136,15 +96,10 @@ class HiddenMarkovModel:
             forward[t, :m] *= backward[:m]
             backward[:m] = later @ self.move.T.astype("f4")
         forward[0] *= backward
-        symbols = np.stack([np.bincount(pieces.T.ravel(), forward[:, :, k].ravel(), len(self.emit)) for k in range(states)], axis=1)
+        used, by_state = pieces.T.ravel().astype("i8"), np.ascontiguousarray(forward.reshape(-1, states).T, "f8")
+        symbols = np.stack([np.bincount(used, x, len(self.emit)) for x in by_state], axis=1)
         return forward[0].sum(axis=0), moves * self.move, symbols
 
-    def refit(self, start: np.ndarray, moves: np.ndarray, symbols: np.ndarray) -> HiddenMarkovModel:
-        """The model of these counts, drawn a little towards the frequencies over all states."""
-        overall = (symbols.sum(axis=1) + 0.5) / (symbols.sum() + 0.5 * len(symbols))
-        emit = (symbols + 20 * overall[:, None]) / (symbols.sum(axis=0) + 20)
-        return HiddenMarkovModel((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(axis=1, keepdims=True), emit)
-
     def log_likelihood(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Natural logarithm of the probability of each whole sequence, by the scaled forward recursion."""
         order = np.argsort([-len(s) for s in sequences], kind="stable")
@@ -162,71 +117,169 @@ class HiddenMarkovModel:
         return out
 
 
-def _pieces(symbols: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _pieces(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sequences cut into rows of ``PIECE`` symbols, the longest first, and their lengths."""
-    parts = [s[i : i + PIECE] for s in (np.frombuffer(x, "u2") for x in symbols) for i in range(0, len(s), PIECE)]
+    parts = [s[i : i + PIECE] for s in texts for i in range(0, len(s), PIECE)]
     parts.sort(key=len, reverse=True)
-    out = np.zeros((len(parts), PIECE), "u2")
+    out = np.zeros((len(parts), PIECE), "u4")
     sizes = np.array([len(p) for p in parts])
     out[np.arange(PIECE) < sizes[:, None]] = np.concatenate(parts)
     return out, sizes
 
 
-def train(sequences: DataFrame, states: int = 12, rounds: int = 27, seed: int = 0) -> HiddenMarkovModel:
-    """Learn from all ``symbols``, in ``rounds`` over the whole table.
+@dataclass
+class Sums:
+    """What a round counts over all texts, other than by word."""
 
-    At the start the uses of each symbol are dealt to the states at random.
-    Without any sequence all symbols are equally likely.
-    """
-    rng = np.random.default_rng(seed)
-    size = FREQUENT + CLASSES
-    model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.3 / states) + 0.7 * np.eye(states), np.full((size, states), 1 / size))
-    uses = _counts(sequences, model)[2].sum(axis=1, keepdims=True)
-    if not uses.any():
-        return model
-    model = model.refit(np.ones(states), model.move * 1000, uses * rng.dirichlet(np.ones(states), size))
-    for _ in range(rounds):
-        model = model.refit(*_counts(sequences, model))
-    return model
+    start: np.ndarray  # first states
+    moves: np.ndarray  # by state and next state
+    states: np.ndarray  # words by state
+    steady: np.ndarray  # the same, each word weighted by c / (c + 1) for its c uses
+    once: np.ndarray  # words seen once by state
+    more: np.ndarray  # sum of the weights over all distinct words, number of distinct words, number of words
 
+    def model(self, uses: np.ndarray, states: np.ndarray) -> HiddenMarkovModel:
+        """The model for some words, given their uses in all and by state.
 
-def _counts(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected counts over all sequences; each task sends one sum for each row of the model."""
-    states, size = len(model.start), len(model.emit)
+        Each word is drawn towards the shares of the states by one use. Words
+        without a use are one unknown word.
+        """
+        share = (self.states + 1) / (self.states + 1).sum()
+        emit = (uses / (uses + 1))[:, None] * (states + share) / (self.steady + share * self.more[0] + 1e-9)
+        unknown = (self.once + 1) / (self.states + self.once + 1)
+        emit = np.where(uses[:, None] > 0, emit * (1 - unknown), unknown)
+        return HiddenMarkovModel((self.start + 1) / (self.start + 1).sum(), (self.moves + 1) / (self.moves + 1).sum(axis=1, keepdims=True), emit)
 
-    def run(batches):
-        total = np.zeros((1 + states + size, states))
-        for batch in slices(batches, "symbols", 1 << 19):
-            start, moves, symbols = model.expected_counts(*_pieces(batch.column("symbols").to_pylist()))
-            total += np.concatenate([start[None], moves, symbols])
-        used = np.nonzero(total.any(axis=1))[0]
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(states))], names=["row", *(f"s{k}" for k in range(states))])
 
-    sums = np.zeros((1 + states + size, states))
-    columns = [f"s{k}" for k in range(states)]
-    for row in sequences.select("symbols").mapInArrow(run, "row long, " + ", ".join(f"{c} double" for c in columns)).groupBy("row").sum(*columns).collect():
-        sums[row[0]] = row[1:]
-    return sums[0], sums[1 : 1 + states], sums[1 + states :]
+def _counted(block: int, words: np.ndarray, uses: np.ndarray, total: np.ndarray, start: np.ndarray, moves: np.ndarray, states: np.ndarray, parts: int) -> pa.Table:
+    """A block's counts by word, cut into ``parts`` ranges of hashes, and its other sums as part -1."""
+    weight, some = total / (total + 1), total > 0
+    sums = [start, moves.ravel(), states.sum(axis=0), weight @ states, states[total == 1].sum(axis=0),
+            [(uses[some] / (total[some] + 1)).sum(), (uses[some] / total[some]).sum(), uses.sum()]]
+    cuts = [0, *np.searchsorted(words, np.array([2**64 * i // parts for i in range(1, parts)], "u8")), len(words)]
+    rows = [(-1, block, b"", b"", np.concatenate(sums).tobytes())]
+    rows += [(i, block, words[a:b].tobytes(), uses[a:b].tobytes(), states[a:b].astype("f4").tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+    kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=["part", "block", "words", "uses", "states"])
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
-    """Train on the documents that are not ``held_out`` and give every document's log10 probability as ``score``.
+def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x, kind) for x in column.to_pylist()])
 
-    ``docs`` has ``doc_id``, ``text`` and ``held_out``. The columns of
-    ``encode_corpus`` other than the symbols are returned too. A null or empty
-    text is an end mark alone.
-    """
-    sequences = encode_corpus(docs)
-    model = train(sequences.where("not held_out"))
-    kept = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score"]
+
+def _shared(counts: DataFrame) -> DataFrame:
+    """The counts of each block's words, summed over all blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        words, uses, states = (_joined(table[c], t) for c, t in (("words", "u8"), ("uses", "i8"), ("states", "f4")))
+        distinct, at = np.unique(words, return_inverse=True)
+        total = np.bincount(at, uses).astype("i8")[at]
+        summed = np.stack([np.bincount(at, x) for x in states.reshape(-1, STATES).T], axis=1).astype("f4")[at]
+        ends = np.cumsum([len(x) // 8 for x in table["words"].to_pylist()])
+        cut = [pa.array([x.tobytes() for x in np.split(y, ends[:-1])], pa.binary()) for y in (total, summed)]
+        return pa.table([table["part"], table["block"], *cut], names=["part", "block", "uses", "states"])
+
+    return counts.where("part >= 0").groupBy("part").applyInArrow(run, "part int, block long, uses binary, states binary")
+
+
+def _sums(counts: DataFrame) -> Sums:
+    """A block sends one short row."""
+    n = STATES
+    total = np.zeros(n * n + 4 * n + 3)
+    for row in counts.where("part < 0").select("states").toLocalIterator():
+        total += np.frombuffer(row.states)
+    start, moves, *others = np.split(total, np.cumsum([n, n * n, n, n, n]))
+    return Sums(start, moves.reshape(n, n), *others)
+
+
+def _texts(block: pa.Table) -> list[np.ndarray]:
+    return np.split(np.frombuffer(block["tokens"][0].as_py(), "u4"), np.cumsum(block["lengths"][0].values.to_numpy())[:-1])
+
+
+def _first_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """The uses of each word dealt to the states at random, the same way in every block."""
 
     def run(batches):
-        for batch in slices(batches, "symbols"):
-            found = model.log_likelihood([np.frombuffer(s, "u2") for s in batch.column("symbols").to_pylist()])
-            score = (found + batch.column("inner").to_numpy()) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(score)], names=[*kept, "score"])
+        for batch in batches:
+            for block, words, uses in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "uses")), strict=True):
+                words, uses = np.frombuffer(words, "u8"), np.frombuffer(uses, "i8")
+                mixed = (words[:, None] ^ np.arange(1, STATES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+                mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
+                deal = -np.log(((mixed >> np.uint64(11)) + 1.0) / 2**53)
+                states = uses[:, None] * deal / deal.sum(axis=1, keepdims=True)
+                moves = 1000 * (0.3 / STATES + 0.7 * np.eye(STATES))
+                yield from _counted(block, words, uses, uses, np.ones(STATES), moves, states, parts).to_batches()
+
+    return blocks.select("block", "words", "uses").mapInArrow(run, COUNTS)
+
+
+def _next_counts(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """One round of training over all texts that are not held out."""
+    sums = _sums(counts)
+
+    def run(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("part")
+        total, words, uses = _joined(shared["uses"], "i8"), _joined(block["words"], "u8"), _joined(block["uses"], "i8")
+        model = sums.model(total, _joined(shared["states"], "f4").reshape(-1, STATES))
+        start, moves, states = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(words), STATES))
+        texts = [t for t, held in zip(_texts(block), block["held_out"][0].as_py(), strict=True) if not held]
+        if texts:
+            pieces, sizes = _pieces(texts)
+            for i in range(0, len(pieces), 8192):
+                for whole, part in zip((start, moves, states), model.expected_counts(pieces[i : i + 8192], sizes[i : i + 8192]), strict=True):
+                    whole += part
+        return _counted(block["block"][0].as_py(), words, uses, total, start, moves, states, parts)
+
+    return blocks.select("block", "held_out", "lengths", "tokens", "words", "uses").groupBy("block").cogroup(_shared(counts).groupBy("block")).applyInArrow(run, COUNTS)
+
+
+def _written(counts: DataFrame) -> tuple[DataFrame, str]:
+    """The counts in a new folder, and its path. Shuffled files go at once, or those of all rounds would add up."""
+    spark, clean = counts.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, setting = fresh_work_path(spark, "word-counts"), spark.conf.get(clean, "false")
+    spark.conf.set(clean, "true")
+    try:
+        counts.write.parquet(path)
+    finally:
+        spark.conf.set(clean, setting)
+    return spark.read.schema(COUNTS).parquet(path), path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete the counts of a round that is over, from a folder that ``_written`` made."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def score_texts(docs: DataFrame, rounds: int = 27) -> DataFrame:
+    """Train on the documents that are not ``held_out`` and give every document's log10 probability as ``score``.
 
-    return sequences.mapInArrow(run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    ``docs`` has ``doc_id``, ``text`` and ``held_out``. Returned too are
+    ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` (log10 of the
+    smoothed word frequencies). A null or empty text is an end mark alone.
+    """
+    blocks = stored(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "word-blocks")  # written, so the ids stay
+    parts = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // 500_000
+    counts, path = _written(_first_counts(blocks, parts))
+    for _ in range(rounds):
+        before = path
+        counts, path = _written(_next_counts(blocks, counts, parts))
+        _remove(docs.sparkSession, before)
+    sums = _sums(counts)
+    distinct, n = round(sums.more[1]), round(sums.more[2])
+
+    def run(block: pa.Table, shared: pa.Table) -> pa.Table:
+        shared = shared.sort_by("part")
+        total, texts = _joined(shared["uses"], "i8"), _texts(block)
+        found = sums.model(total, _joined(shared["states"], "f4").reshape(-1, STATES)).log_likelihood(texts)
+        base = np.log10((total + 1) / (n + distinct + 1))
+        return pa.table({
+            "doc_id": block["doc_ids"][0].values, "held_out": block["held_out"][0].values, "n_tokens": pa.array([len(t) for t in texts], pa.int64()),
+            "n_known": pa.array([int((total[t] > 0).sum()) for t in texts], pa.int64()), "train_tokens": pa.array([n] * len(texts), pa.int64()),
+            "base_score": pa.array([base[t].sum() for t in texts], pa.float64()), "score": found / np.log(10)})
+
+    return blocks.select("block", "doc_ids", "held_out", "lengths", "tokens").groupBy("block").cogroup(_shared(counts).groupBy("block")).applyInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

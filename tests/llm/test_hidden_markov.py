@@ -75,6 +75,15 @@ def test_scores_of_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def test_rare_words_tell_topics_apart(spark):
+    rng = random.Random(5)
+    topics = [[f"t{k}w{i}" for i in range(4000)] for k in range(3)]
+    docs = [(i, " ".join(rng.choices(topics[i % 3], k=150)), i % 7 == 3) for i in range(900)]
+    held = score_texts(spark.createDataFrame(docs, "doc_id long, text string, held_out boolean").repartition(3)).where("held_out")
+    gain, n = held.selectExpr("sum(score - base_score)", "sum(n_tokens)").first()
+    assert gain > 0.3 * n  # at best log10(3) a word
+
+
 def test_every_round_learns_from_the_whole_table(spark, monkeypatch):
     here, count = os.getpid(), HiddenMarkovModel.expected_counts
 

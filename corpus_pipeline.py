@@ -25,9 +25,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
+    """Of near-duplicate documents keep the one with the smallest id, and of repeated rows one."""
     copies = stored(near_duplicates(docs).where("doc_id > component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    several = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])  # only these texts are compared
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(several).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

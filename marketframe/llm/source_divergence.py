@@ -117,12 +117,11 @@ def kept_terms(docs: DataFrame, least: int, bits: int = 64) -> tuple[DataFrame,
     """
     frequent = count_terms(docs, False, bits).groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
     frequent = stored(frequent.where(f"docs >= {least}").select("lang", "digest"), "frequent-digests")
-    found = _with(count_terms(docs, True, bits), frequent).groupBy("lang", "source", "digest").agg(
-        F.sum("uses").alias("uses"), F.min("term").alias("low"), F.max("term").alias("high"))
-    found = stored(found, "term-uses")
-    terms = stored(found.groupBy("lang", "digest").agg(F.min("low").alias("low"), F.max("high").alias("high")), "term-strings")
+    found = stored(_with(count_terms(docs, True, bits), frequent).drop("docs"), "frequent-terms")
+    strings = found.where("term is not null").groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high"))
+    terms = stored(strings, "term-strings")
     whole = terms.where("low = high").selectExpr("lang", "digest", "'' split", "low term")
-    uses = found.select("lang", "source", "digest", "uses")
+    uses = stored(found.groupBy("lang", "source", "digest").agg(F.sum("uses").alias("uses")), "term-uses")
     shared = terms.where("low < high").select("lang", "digest")
     if shared.isEmpty():
         return whole, uses.withColumn("split", F.lit(""))
@@ -180,7 +179,7 @@ def _distances(table: pa.Table) -> pa.Table:
     return pa.table({"lang": pa.repeat(table["lang"][0], len(i)), "source": sources.take(pa.array(mine[i])), "item": sources.take(pa.array(j)), "value": total[i, j]})
 
 
-def source_divergence(docs: DataFrame, least: int = 30, most: int = 50, together: int = 1_000_000, bits: int = 64) -> DataFrame:
+def source_divergence(docs: DataFrame, least: int = 30, most: int = 50, together: int = 100_000, bits: int = 64) -> DataFrame:
     """Compare the vocabularies of all sources of each language.
 
     ``docs`` has ``text``, ``lang`` and ``source``; nulls are empty strings and

@@ -27,9 +27,67 @@ from marketframe.session import fresh_work_path
 TOKENIZER = "word_bpe_49k.json"
 END = 2
 
+MARKS = '.,;:!?"()'
+
 _tables: dict[tuple[int, str], WordTable] = {}
 
 
+class WordIds:
+    """Token ids of words, as bytes.
+
+    A word of letters between common marks is made of up to three parts that the
+    tokenizer never joins. Letters are encoded once, many words in one text:
+    each ends with the only one of its tokens that ends a word. Other words are
+    encoded alone, so anything special in them is left to the tokenizer.
+    """
+
+    def __init__(self, tokenizer: str, dtype: str):
+        self.library, self.dtype = Tokenizer.from_str(tokenizer), dtype
+        vocabulary = self.library.get_vocab(with_added_tokens=True)
+        suffix = self.library.model.end_of_word_suffix
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.letters, self.others = WordTable(self.together), WordTable(self.alone)
+
+    def alone(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
+
+    def together(self, words: list[str], size: int = 1000) -> list[bytes]:
+        out, width = [], np.dtype(self.dtype).itemsize
+        for i in range(0, len(words), size):
+            some = words[i : i + size]
+            ids = np.array(self.library.encode(" ".join(some), add_special_tokens=False).ids, self.dtype)
+            ends = (np.flatnonzero(self.last[ids]) + 1) * width
+            if len(ends) == len(some):  # every word gives at least one end, so here each gives one
+                coded, start = ids.tobytes(), 0
+                for end in ends.tolist():
+                    out.append(coded[start:end])
+                    start = end
+            else:
+                out += self.alone(some)
+        return out
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        cores = [word.strip(MARKS) for word in words]
+        # Only ASCII letters have the same small letters in every library.
+        cores = [(c.lower() if c.isascii() else c) if c.isalpha() else "" for c in cores]
+        self.letters.learn([cores])
+        rest = [self._around(word, core) for word, core in zip(words, cores, strict=True)]
+        self.others.learn(rest)
+        letters, others = self.letters, self.others
+        return [others[r[0]] + letters[core] + others[r[1]] if r else letters[core] for r, core in zip(rest, cores, strict=True)]
+
+    @staticmethod
+    def _around(word: str, core: str) -> tuple[str, ...]:
+        """What stands before and after the letters of a word, if anything does."""
+        if len(word) == len(core):
+            return ()
+        if not core:
+            return word, ""
+        before = len(word) - len(word.lstrip(MARKS))
+        return word[:before], word[before + len(core) :]
+
+
 def _ids_of_words(tokenizer: str, dtype: str) -> WordTable:
     """One table of encoded words for each worker process.
 
@@ -38,8 +96,7 @@ def _ids_of_words(tokenizer: str, dtype: str) -> WordTable:
     """
     if (key := (hash(tokenizer), dtype)) not in _tables:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        library = Tokenizer.from_str(tokenizer)
-        _tables[key] = WordTable(lambda new: [np.array(e.ids, dtype).tobytes() for e in library.encode_batch_fast(new, add_special_tokens=False)])
+        _tables[key] = WordTable(WordIds(tokenizer, dtype))
     return _tables[key]
 
 
@@ -63,7 +120,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
         name, ids, starts = uuid.uuid4().hex, [], [0]
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in slices(batches, "text"):
-                split = [(t or "").split(" ") for t in batch.column("text").to_pylist()]
+                split = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
                 table.learn(split)
                 for words in split:
                     coded = b"".join(map(table.__getitem__, words)) + last

@@ -141,13 +141,14 @@ class Sums:
     def model(self, uses: np.ndarray, states: np.ndarray) -> HiddenMarkovModel:
         """The model for some words, given their uses in all and by state.
 
-        Each word is drawn towards the shares of the states by one use. Words
-        without a use are one unknown word.
+        Each word is drawn towards the shares of the states by one use. A word
+        without a use gets its part of what words seen once suggest for all new
+        words, of which there are taken to be as many as words seen once.
         """
         share = (self.states + 1) / (self.states + 1).sum()
         emit = (uses / (uses + 1))[:, None] * (states + share) / (self.steady + share * self.more[0] + 1e-9)
         unknown = (self.once + 1) / (self.states + self.once + 1)
-        emit = np.where(uses[:, None] > 0, emit * (1 - unknown), unknown)
+        emit = np.where(uses[:, None] > 0, emit * (1 - unknown), unknown / max(self.once.sum(), 1))
         return HiddenMarkovModel((self.start + 1) / (self.start + 1).sum(), (self.moves + 1) / (self.moves + 1).sum(axis=1, keepdims=True), emit)
 
 

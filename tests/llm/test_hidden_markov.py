@@ -75,6 +75,16 @@ def test_scores_of_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) + 0.2 * sum(r.n_tokens for r in held)
 
 
+def test_invented_words_score_below_real_text(spark):
+    rng = random.Random(8)
+    common, rare = [f"c{i}" for i in range(200)], [f"r{i}" for i in range(20_000)]
+    texts = [" ".join(rng.choice(common if rng.random() < 0.8 else rare) for _ in range(150)) for _ in range(120)]
+    texts += [" ".join(f"new{i}x{k}" for k in range(150)) for i in range(5)]  # made up: no such word is in the training texts
+    docs = spark.createDataFrame([(i, t, i % 7 == 3 or i >= 120) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r.score for r in score_texts(docs.repartition(2), rounds=3).collect()}
+    assert max(got[i] for i in range(120, 125)) < 1.3 * min(got[i] for i in range(3, 120, 7))  # scores are negative
+
+
 def test_rare_words_tell_topics_apart(spark):
     rng = random.Random(5)
     topics = [[f"t{k}w{i}" for i in range(4000)] for k in range(3)]

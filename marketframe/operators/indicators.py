@@ -62,14 +62,20 @@ def _candle() -> Stages:
     }]
 
 
+def _all_equal(n: int) -> str:
+    """Whether the last ``n`` closes are equal; their computed mean may then miss them by a rounding error."""
+    return f"max(close) {over_last(n)} = min(close) {over_last(n)}"
+
+
 def _sma() -> Stages:
     return [{
         "_m20": f"avg(close) {over_last(20)}",
         "_m50": f"avg(close) {over_last(50)}",
+        "_same50": _all_equal(50),
     }, {
         "sma_20": _when_ready(20, sql_fdiv("_m20", "close")),
         "sma_50": _when_ready(50, sql_fdiv("_m50", "close")),
-        "sma_cross": "CAST(CASE WHEN _r >= 50 AND _m20 > _m50 THEN 1 ELSE 0 END AS INT)",
+        "sma_cross": "CAST(CASE WHEN _r >= 50 AND _m20 > _m50 AND NOT _same50 THEN 1 ELSE 0 END AS INT)",
     }]
 
 
@@ -78,12 +84,13 @@ def _bollinger(n: int = 20, k: float = 2.0) -> Stages:
     return [{
         "_bm": f"avg(close) {over_last(n)}",
         "_bsd": f"stddev_pop(close) {over_last(n)}",
+        "_bsame": _all_equal(n),
     }, {
         "bb_lower": _when_ready(n, sql_fdiv(lo, "close")),
         "bb_middle": _when_ready(n, sql_fdiv("_bm", "close")),
         "bb_upper": _when_ready(n, sql_fdiv(up, "close")),
         "bb_width": _when_ready(n, f"{sql_fdiv(up, 'close')} - {sql_fdiv(lo, 'close')}"),
-        "price_above_bb": f"CAST(CASE WHEN _r >= {n} AND close > {up} THEN 1 "
+        "price_above_bb": f"CAST(CASE WHEN _bsame THEN 0 WHEN _r >= {n} AND close > {up} THEN 1 "
                           f"WHEN _r >= {n} AND close < {lo} THEN -1 ELSE 0 END AS INT)",
     }]
 

@@ -28,7 +28,7 @@ from marketframe.operators.regime import market_of
 
 # Boosting settings of the direction model.
 GBT_PARAMS = dict(
-    stepSize=0.01, maxDepth=5, minInstancesPerNode=100, subsamplingRate=0.9,
+    stepSize=0.01, maxDepth=4, minInstancesPerNode=100, subsamplingRate=0.9,
     featureSubsetStrategy="0.9", seed=42, lossType="logistic",
 )
 MAX_ROUNDS = 1000
@@ -169,6 +169,25 @@ def feature_importance(model_path: str, spark: SparkSession) -> DataFrame:
     return j.select(F.col("name").alias("feature"), "splits", F.row_number().over(w).cast("int").alias("rank"))
 
 
+def fit_with_early_stopping(rows: DataFrame, grown_on: DataFrame, validation: DataFrame, probe: str, max_rounds: int = MAX_ROUNDS,
+                            patience: int = PATIENCE, first_pass: int = 150) -> tuple[GBTClassificationModel, int]:
+    """Find the best number of rounds on ``validation`` and fit ``rows`` with it.
+
+    The trees that are judged are grown on ``grown_on``. They are saved under
+    ``probe``, from which any machine can score them.
+    """
+    trained = min(max_rounds, max(first_pass, 1))
+    while True:
+        full = fit_trees(grown_on, trained)
+        full.write().overwrite().save(probe)
+        stop = best_iteration(staged_margins(validation, probe), patience).first()
+        if stop is None or stop["stopped"] or trained >= max_rounds:
+            break
+        trained = min(max_rounds, trained * 2)
+    rounds = int(stop["best_round"]) if stop is not None else trained
+    return (full if rounds >= trained and rows is grown_on else fit_trees(rows, rounds)), rounds
+
+
 def train_direction_model(panel: DataFrame, model_dir: str, max_rounds: int = MAX_ROUNDS,
                           patience: int = PATIENCE, first_pass: int = 150) -> DataFrame:
     """Fit, early-stop, calibrate and save the model; returns the manifest row.
@@ -184,16 +203,7 @@ def train_direction_model(panel: DataFrame, model_dir: str, max_rounds: int = MA
     train = panel.filter(F.col("split") == "train")
     test = panel.filter(F.col("split") == "test")
     probe = f"{model_dir}/probe"
-    trained = min(max_rounds, max(first_pass, 1))
-    while True:
-        full = fit_trees(train, trained)
-        full.write().overwrite().save(probe)
-        stop = best_iteration(staged_margins(test, probe), patience).first()
-        if stop is None or stop["stopped"] or trained >= max_rounds:
-            break
-        trained = min(max_rounds, trained * 2)
-    rounds = int(stop["best_round"]) if stop is not None else trained
-    model = full if rounds >= trained else fit_trees(train, rounds)
+    model, rounds = fit_with_early_stopping(train, train, test, probe, max_rounds, patience, first_pass)
     gbt_path = f"{model_dir}/gbt"
     model.write().overwrite().save(gbt_path)
 

@@ -50,50 +50,46 @@ def _pop_sd(arr: str, n: str, mean: str) -> str:
     return f"(CASE WHEN {n} > 0 THEN sqrt({total} / {n}) END)"
 
 
-def _zscore_columns(snapshot: DataFrame, min_closes: int) -> DataFrame:
-    s = snapshot.selectExpr("ticker", "price_history AS _h", "size(price_history) AS _n")
-    s = s.selectExpr("*", f"{_mean('_h', '_n')} AS _m")
-    s = s.selectExpr("*", f"{_pop_sd('_h', '_n', '_m')} AS _sd", "element_at(_h, -1) AS _last",
-                     "array_max(_h) = array_min(_h) AS _flat")
+def price_statistics(snapshot: DataFrame, *keys: str, min_closes: int = 10) -> DataFrame:
+    """The measures behind the price checks, for each row of ``snapshot``.
+
+    It has ``price_history``, ``latest_volume`` and ``avg_volume_30d``. Returned
+    are ``keys``, ``z`` and ``side`` of the latest close among the recent ones,
+    ``_vol`` (the yearly volatility), ``annualized_volatility`` (the same in
+    percent, rounded) and ``_ratio`` (latest over average volume). The sum of equal
+    closes may miss their mean by a rounding error, so they are told apart by
+    their range.
+    """
+    rets = (f"zip_with(slice(price_history, 2, greatest(size(price_history) - 1, 0)), "
+            f"slice(price_history, 1, greatest(size(price_history) - 1, 0)), (cur, prev) -> {sql_fdiv('cur', 'prev')} - 1)")
+    s = snapshot.selectExpr(
+        *keys, "price_history AS _h", "size(price_history) AS _n", f"{rets} AS _r", "array_max(price_history) = array_min(price_history) AS _flat",
+        "CASE WHEN avg_volume_30d > 0 THEN latest_volume / avg_volume_30d END AS _ratio")
+    s = s.selectExpr("*", f"{_mean('_h', '_n')} AS _m", "element_at(_h, -1) AS _last", f"{_mean('_r', '(_n - 1)')} AS _rm")
+    # A close of zero leaves the deviation undefined (NaN, which Spark takes as the largest number).
+    s = s.selectExpr("*", f"{_pop_sd('_h', '_n', '_m')} AS _sd", f"nullif({_pop_sd('_r', '(_n - 1)', '_rm')} * sqrt(252), double('NaN')) AS _v")
+    enough = f"_n >= {min_closes}"
     return s.selectExpr(
-        "*", f"CASE WHEN _n >= {min_closes} AND NOT _flat AND _sd <> 0 THEN (_last - _m) / _sd END AS z")
+        *keys, f"CASE WHEN {enough} AND NOT _flat AND _sd <> 0 THEN (_last - _m) / _sd END AS z",
+        f"CASE WHEN {enough} THEN CASE WHEN _last > _m AND NOT _flat THEN 'above' ELSE 'below' END END AS side",
+        f"CASE WHEN {enough} THEN _v END AS _vol", f"CASE WHEN {enough} THEN {sql_round_half_even('_v * 100', 2)} END AS annualized_volatility", "_ratio")
 
 
 def price_zscore(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Z-score of the latest close among the recent closes (population deviation)."""
-    s = _zscore_columns(snapshot, min_closes)
-    return s.selectExpr(
-        "ticker", "z",
-        f"CASE WHEN _n >= {min_closes} THEN CASE WHEN _last > _m THEN 'above' ELSE 'below' END END AS side",
-        "coalesce(abs(z) > 2, false) AS is_anomaly",
-    )
+    return price_statistics(snapshot, "ticker", min_closes=min_closes).selectExpr("ticker", "z", "side", "coalesce(abs(z) > 2, false) AS is_anomaly")
 
 
 def annualized_volatility(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Population deviation of the returns inside the recent closes, annualised."""
-    rets = (f"zip_with(slice(price_history, 2, size(price_history) - 1), "
-            f"slice(price_history, 1, size(price_history) - 1), (cur, prev) -> {sql_fdiv('cur', 'prev')} - 1)")
-    s = snapshot.selectExpr("ticker", "size(price_history) AS _n", f"{rets} AS _r")
-    s = s.selectExpr("*", f"{_mean('_r', '(_n - 1)')} AS _m")
-    s = s.selectExpr("*", f"{_pop_sd('_r', '(_n - 1)', '_m')} * sqrt(252) AS _v")
-    # A close of zero leaves the deviation undefined (NaN, which Spark takes as the largest number).
-    s = s.withColumn("_v", F.expr("nullif(_v, double('NaN'))"))
-    return s.selectExpr(
-        "ticker",
-        f"CASE WHEN _n >= {min_closes} THEN {sql_round_half_even('_v * 100', 2)} END AS annualized_volatility",
-        f"coalesce(_n >= {min_closes} AND _v > 0.5, false) AS high_volatility",
-        f"CASE WHEN _n >= {min_closes} THEN _v END AS _vol",
-    )
+    return price_statistics(snapshot, "ticker", min_closes=min_closes).selectExpr(
+        "ticker", "annualized_volatility", "coalesce(_vol > 0.5, false) AS high_volatility", "_vol")
 
 
 def volume_spike(snapshot: DataFrame) -> DataFrame:
     """Latest volume over the 30-bar average volume."""
-    s = snapshot.selectExpr(
-        "ticker", "CASE WHEN avg_volume_30d > 0 THEN latest_volume / avg_volume_30d END AS _ratio")
-    return s.selectExpr(
-        "ticker", f"{sql_round_half_even('_ratio', 2)} AS volume_ratio",
-        "coalesce(_ratio > 2, false) AS is_spike", "_ratio",
-    )
+    return price_statistics(snapshot, "ticker").selectExpr(
+        "ticker", f"{sql_round_half_even('_ratio', 2)} AS volume_ratio", "coalesce(_ratio > 2, false) AS is_spike", "_ratio")
 
 
 # The seven checks in report order: flag code, condition and reported value.
@@ -108,24 +104,40 @@ RISK_CHECKS = [
 ]
 
 
+def _flags(checks: list[tuple[str, str, str]]) -> str:
+    """SQL for the array of the flags whose condition holds."""
+    items = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('code', '{code}', 'value', CAST({value} AS DOUBLE)) END" for code, cond, value in checks)
+    return f"filter(array({items}), x -> x IS NOT NULL)"
+
+
+def price_alerts(bars: DataFrame, months: int = 6) -> DataFrame:
+    """``ticker``, ``date`` and ``flags`` of every bar: the price checks as they stood on its date.
+
+    Each looks back over the bars of the last ``months`` months, and at 60 of
+    them at most, so the history carried beside a bar is bounded.
+    """
+    back = "over (partition by ticker order by date rows between 59 preceding and current row)"
+    seen = bars.selectExpr("ticker", "date", "volume AS latest_volume", f"collect_list(struct(date, close, volume)) {back} AS _all")
+    seen = seen.selectExpr("ticker", "date", "latest_volume", f"filter(_all, b -> b.date > add_months(date, {-months})) AS _b")
+    histories = seen.selectExpr(
+        "ticker", "date", "latest_volume", "transform(_b, b -> b.close) AS price_history",
+        "transform(slice(_b, greatest(size(_b) - 29, 1), 30), b -> b.volume) AS _volumes")
+    mean = "CAST(floor(aggregate(_volumes, 0L, (a, x) -> a + x) / size(_volumes)) AS BIGINT) AS avg_volume_30d"
+    return price_statistics(histories.selectExpr("*", mean), "ticker", "date").selectExpr("ticker", "date", f"{_flags(RISK_CHECKS[:3])} AS flags")
+
+
 def risk_flags(tickers: DataFrame, snapshot: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Seven ordered checks per ticker and a risk level from their count.
 
     ``tickers`` lists the tickers to report; ``fundamentals`` holds one
     (latest) row per ticker. Missing inputs raise no flag.
     """
-    z = _zscore_columns(snapshot, 10).select("ticker", "z")
-    vol = annualized_volatility(snapshot).select("ticker", "annualized_volatility", "_vol")
-    spike = volume_spike(snapshot).select("ticker", "_ratio")
+    prices = price_statistics(snapshot, "ticker")
     f = fundamentals.select("ticker", "status", "pe_ratio", "debt_to_equity", "current_price", "high_52w")
-    j = (tickers.select("ticker").join(z, "ticker", "left").join(vol, "ticker", "left")
-         .join(spike, "ticker", "left").join(f, "ticker", "left"))
+    j = tickers.select("ticker").join(prices, "ticker", "left").join(f, "ticker", "left")
     j = j.selectExpr("*", "CASE WHEN high_52w > 0 THEN (current_price - high_52w) / high_52w * 100 END AS _pct_high")
-    items = ", ".join(
-        f"CASE WHEN {cond} THEN named_struct('code', '{code}', 'value', CAST({value} AS DOUBLE)) END"
-        for code, cond, value in RISK_CHECKS
-    )
-    j = j.selectExpr("ticker", "status", f"filter(array({items}), x -> x IS NOT NULL) AS flags")
+    j = j.selectExpr("ticker", "status", f"{_flags(RISK_CHECKS)} AS flags")
     return j.selectExpr(
         "ticker", "flags", "CAST(size(flags) AS INT) AS flag_count",
         "CASE WHEN size(flags) >= 3 THEN 'HIGH' WHEN size(flags) >= 1 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level",

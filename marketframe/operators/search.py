@@ -51,14 +51,16 @@ def distinct_tickers(listings: DataFrame) -> DataFrame:
     return rows.groupBy("ticker").agg(F.expr("min(seq) AS first_seq"))
 
 
+# Market and currency of a ticker, by its exchange suffix.
+INDIAN = "(upper(ticker) LIKE '%.NS' OR upper(ticker) LIKE '%.BO')"
+MARKET = f"CASE WHEN {INDIAN} THEN 'india' ELSE 'us' END"
+CURRENCY = f"CASE WHEN {INDIAN} THEN '₹' ELSE '$' END"
+
+
 def market_tag(universe: DataFrame) -> DataFrame:
     """Market and currency from the upper-cased ticker's exchange suffix."""
-    india = "(upper(ticker) LIKE '%.NS' OR upper(ticker) LIKE '%.BO')"
     return universe.selectExpr(
-        "seq", "upper(ticker) AS ticker",
-        f"CASE WHEN {india} THEN 'india' ELSE 'us' END AS market",
-        f"CASE WHEN {india} THEN '₹' ELSE '$' END AS currency",
-    )
+        "seq", "upper(ticker) AS ticker", f"{MARKET} AS market", f"{CURRENCY} AS currency")
 
 
 def sql_clean_name(name: str) -> str:
@@ -234,3 +236,23 @@ def top_recent(last: DataFrame, n: int = 5) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.col("last_ts").desc(), F.col("ticker").asc())
     ranked = last.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
     return ranked.select("user_id", F.col("rank").cast("int"), "ticker", "last_ts")
+
+
+def search_quality(search_log: DataFrame, results: DataFrame) -> DataFrame:
+    """How often, and how high, the answers to each query list the stock that users picked.
+
+    ``results`` holds ``query`` (trimmed, in lower case), ``ticker`` and ``rank``.
+    Events are folded by query and picked ticker before they meet the results.
+    """
+    events = search_log.select("event_id", "q", "ticker").distinct()
+    events = events.selectExpr(f"lower({SQL_STRIP.format('q')}) AS query", "ticker").filter("query <> ''")
+    picked = events.groupBy("query", "ticker").agg(F.count(F.lit(1)).alias("n"))
+    listed = results.selectExpr("query", "ticker", "0L AS n", "rank")
+    each = picked.withColumn("rank", F.lit(None).cast("int")).unionByName(listed).groupBy("query", "ticker").agg(
+        F.sum("n").alias("n"), F.max("rank").alias("rank"))
+    per_query = each.groupBy("query").agg(
+        F.sum("n").alias("searches"), F.expr("coalesce(sum(n) FILTER (WHERE ticker IS NOT NULL), 0) AS picks"),
+        F.count("rank").cast("int").alias("results"), F.expr("coalesce(sum(n) FILTER (WHERE rank IS NOT NULL), 0) AS found"),
+        F.expr("coalesce(sum(n / rank), 0) AS _gain"))
+    return per_query.filter("searches > 0").selectExpr(
+        "query", "searches", "picks", "results", "found", "CASE WHEN picks > 0 THEN _gain / picks END AS mrr")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import ingest
 from marketframe.plans import inputs as inp
-from marketframe.streaming import collect
+from marketframe.sources import bars as bars_src
+from marketframe.streaming import alerts, collect
 
 # Default instant at which a collection run is taken to have stopped.
 STOP_AT = dt.datetime(2025, 9, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
@@ -22,7 +23,7 @@ def collect_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _collected(spark: SparkSession, base_dir: str) -> tuple[str, DataFrame]:
-    out = inp.stream_dir(spark, base_dir, "collection")
+    out = inp.stream_dir(spark, base_dir, "collected-bars")
     return out, collect.collect_bars(spark, f"{base_dir}/bar_landing*.parquet", out, f"{out}/checkpoint")
 
 
@@ -39,3 +40,14 @@ def collection_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pending_tickers(spark: SparkSession, base_dir: str, stop_at=STOP_AT) -> DataFrame:
     return ingest.pending_tickers(inp.tickers(spark, base_dir), inp.landing(spark, base_dir), stop_at)
+
+
+def restated_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored bars that the vendor corrected later."""
+    return bars_src.restated_bars(inp.landing(spark, base_dir))
+
+
+def risk_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in all landed bars not yet read and return the alerts of every bar."""
+    out = inp.stream_dir(spark, base_dir, "risk-alerts")
+    return alerts.risk_alerts_stream(spark, f"{base_dir}/bar_landing*.parquet", out, f"{out}/checkpoint")

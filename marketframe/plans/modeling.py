@@ -14,9 +14,10 @@ from marketframe.functions.columns import FEATURE_COLUMNS
 from marketframe.operators import evaluation as ev
 from marketframe.operators import features as feat
 from marketframe.operators import model as mdl
+from marketframe.operators import walk_forward as wf
 from marketframe.plans import inputs as inp
 from marketframe.plans.market import latest_features, panel_table
-from marketframe.session import path_exists
+from marketframe.session import fresh_work_path, path_exists
 from marketframe.sources.tables import require_columns
 
 # Round ceiling and patience of the registered training job.
@@ -119,3 +120,12 @@ def predict_direction_trained(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions with the model trained first when missing."""
     ensure_model(spark, base_dir)
     return predict_direction(spark, base_dir)
+
+
+def walk_forward_evaluation(spark: SparkSession, base_dir: str, max_rounds: int = JOB_MAX_ROUNDS, patience: int = JOB_PATIENCE) -> DataFrame:
+    """How well the direction model would have predicted each past year from earlier data alone."""
+    known = wf.label_dates(inp.bars(spark, base_dir))
+    rows = feat.drop_nonfinite(panel_table(spark, base_dir)).join(known, ["ticker", "date"])
+    work = fresh_work_path(spark, "walk-forward")
+    rows.write.parquet(f"{work}/rows")
+    return wf.walk_forward(spark.read.parquet(f"{work}/rows"), work, max_rounds, patience)

@@ -165,6 +165,13 @@ def extract_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.extract_verdicts(read_table(spark, base_dir, "memos"))
 
 
+def verdict_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What prices did after the memos of each rating."""
+    memos = read_table(spark, base_dir, "memos")
+    rated = report.extract_verdicts(memos).select("memo_id", "verdict").join(memos, "memo_id")
+    return report.verdict_track_record(rated.selectExpr("ticker", "to_date(created_at) AS day", "verdict"), inp.bars(spark, base_dir))
+
+
 def report_rows(spark: SparkSession, base_dir: str, predictions: DataFrame | None = None,
                 as_of=inp.AS_OF) -> DataFrame:
     """The research report of every requested ticker (lazy)."""

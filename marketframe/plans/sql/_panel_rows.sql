@@ -68,13 +68,15 @@ w AS (
   SELECT ticker, date, close,
          row_number() OVER (PARTITION BY ticker ORDER BY date) AS r,
          avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m20,
-         avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS m50
+         avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS m50,
+         max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+           = min(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS same
   FROM bars
 )
 SELECT ticker, date,
        CASE WHEN r >= 20 THEN CASE WHEN close <> 0 THEN m20 / close WHEN m20 > 0 THEN 'inf'::DOUBLE WHEN m20 < 0 THEN '-inf'::DOUBLE END END AS sma_20,
        CASE WHEN r >= 50 THEN CASE WHEN close <> 0 THEN m50 / close WHEN m50 > 0 THEN 'inf'::DOUBLE WHEN m50 < 0 THEN '-inf'::DOUBLE END END AS sma_50,
-       CAST(CASE WHEN r >= 50 AND m20 > m50 THEN 1 ELSE 0 END AS INTEGER) AS sma_cross
+       CAST(CASE WHEN r >= 50 AND m20 > m50 AND NOT same THEN 1 ELSE 0 END AS INTEGER) AS sma_cross
 FROM w
   ) part_sma_features ON part_sma_features.ticker = b.ticker AND part_sma_features.date = b.date
   LEFT JOIN (
@@ -83,7 +85,9 @@ w AS (
   SELECT ticker, date, close,
          row_number() OVER (PARTITION BY ticker ORDER BY date) AS r,
          avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m,
-         stddev_pop(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd
+         stddev_pop(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd,
+         max(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+           = min(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS same
   FROM bars
 )
 SELECT ticker, date,
@@ -91,7 +95,7 @@ SELECT ticker, date,
        CASE WHEN r >= 20 THEN m / close END AS bb_middle,
        CASE WHEN r >= 20 THEN (m + 2 * sd) / close END AS bb_upper,
        CASE WHEN r >= 20 THEN (m + 2 * sd) / close - (m - 2 * sd) / close END AS bb_width,
-       CAST(CASE WHEN r >= 20 AND close > m + 2 * sd THEN 1 WHEN r >= 20 AND close < m - 2 * sd THEN -1 ELSE 0 END AS INTEGER) AS price_above_bb
+       CAST(CASE WHEN same THEN 0 WHEN r >= 20 AND close > m + 2 * sd THEN 1 WHEN r >= 20 AND close < m - 2 * sd THEN -1 ELSE 0 END AS INTEGER) AS price_above_bb
 FROM w
   ) part_bollinger_bands ON part_bollinger_bands.ticker = b.ticker AND part_bollinger_bands.date = b.date
   LEFT JOIN (

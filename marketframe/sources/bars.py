@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.exprs import SQL_STRIP, add_months_literal, to_date_value
 
-BAR_FIELDS = ["ticker", "date", "open", "high", "low", "close", "volume"]
+VALUES = ["open", "high", "low", "close", "volume"]
+BAR_FIELDS = ["ticker", "date", *VALUES]
 
 
 def normalize_bars(landing: DataFrame, *others: str) -> DataFrame:
@@ -50,18 +51,19 @@ def invalid_reason() -> F.Column:
     )
 
 
-def first_landed(valid_rows: DataFrame) -> DataFrame:
+def first_landed(valid_rows: DataFrame, *others: str) -> DataFrame:
     """One bar per (ticker, date): the valid row that landed first.
 
-    Later copies, reruns and vendor corrections add nothing. Copies that
+    ``others`` names further columns of that row to keep, such as
+    ``landed_at``. Later copies, reruns and vendor corrections add nothing. Copies that
     landed at the same instant are identical, so any of them may be kept.
     The rows are hash-partitioned by ticker first, so the aggregation and
     the per-ticker windows that usually follow share one exchange.
     """
     rows = valid_rows.repartition("ticker")
     picked = rows.groupBy("ticker", "date").agg(
-        F.expr("min_by(struct(open, high, low, close, volume), landed_at) AS b"))
-    return picked.selectExpr("ticker", "date", "b.open", "b.high", "b.low", "b.close", "b.volume")
+        F.expr(f"min_by(struct({', '.join([*VALUES, *others])}), landed_at) AS b"))
+    return picked.selectExpr("ticker", "date", "b.*")
 
 
 def clean_bars(landing: DataFrame) -> DataFrame:
@@ -70,6 +72,20 @@ def clean_bars(landing: DataFrame) -> DataFrame:
     return first_landed(n.filter("valid AND ticker <> ''"))
 
 
+def restated_bars(landing: DataFrame) -> DataFrame:
+    """Bars whose latest valid copy differs from the first one, which the bars table keeps.
+
+    A correction that a later copy takes back gives no row. Copies are folded
+    into the first and the latest one before they are shuffled.
+    """
+    rows = normalize_bars(landing).filter("valid AND ticker <> ''")
+    copy = f"struct({', '.join(VALUES)})"
+    both = rows.groupBy("ticker", "date").agg(
+        F.expr(f"min_by({copy}, landed_at) AS stored"), F.expr(f"max_by({copy}, landed_at) AS latest"), F.max("landed_at").alias("landed_at"))
+    return both.filter("stored <> latest").selectExpr(
+        "ticker", "date", "stored.close AS stored_close", "stored.volume AS stored_volume", "latest.*", "landed_at")
+
+
 def landing_date_range(landing: DataFrame, as_of, months: int) -> DataFrame:
     """Pre-filter landed rows to a trailing date window before normalizing.
 

@@ -3,7 +3,8 @@
 Texts are compared as lower-case words joined by single spaces, so punctuation,
 case and line breaks don't matter. An item of n characters may differ in up to
 n / 20 characters (its error budget). It is cut into one piece more than that,
-so at least one piece of any such copy is unchanged. Exact hits of pieces are
+so at least one piece of any such copy is unchanged. Short items have no error
+budget, and their copies are whole words. Exact hits of pieces are
 found for all items at once with an Aho-Corasick automaton, and each is verified
 with Myers' bit-parallel edit distance.
 """
@@ -56,8 +57,9 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class LeakFinder:
     """Finds the copies of a set of items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]], tolerance: int = 20):
-        self.items = [(item_id, text, len(text) // tolerance) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], short: int = 25, tolerance: int = 20):
+        self.short = short
+        self.items = [(item_id, text, len(text) // tolerance if len(text) >= short else 0) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, text, errors) in enumerate(self.items):
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
@@ -78,6 +80,8 @@ class LeakFinder:
                 if start in seen[k]:
                     continue
                 seen[k].add(start)
+                if len(item) < self.short and f" {plain} "[start : start + len(item) + 2] != f" {item} ":
+                    continue
                 low = max(0, start - errors)
                 distance, stop = best_match(item, plain[low : start + len(item) + errors])
                 if distance > errors:
@@ -106,19 +110,19 @@ class LeakFinder:
 _finders: dict[int, LeakFinder] = {}
 
 
-def add_leaks(docs: DataFrame, items: DataFrame, least: int = 25, together: int = 4 << 20) -> DataFrame:
+def add_leaks(docs: DataFrame, items: DataFrame, short: int = 25, together: int = 4 << 20) -> DataFrame:
     """Add ``leaks``: each copy of an item in a whole text, as ``item_id``, ``distance``, ``start`` and ``stop``.
 
     ``items`` has ``item_id`` (integer) and ``text``. Items with fewer than
-    ``least`` normalized characters (null and empty ones too) are too short to
-    tell a copy from chance and match nothing. Items are sent to the tasks in
+    ``short`` normalized characters are found only unchanged and as whole words;
+    null items and those without words match nothing. Items are sent to the tasks in
     groups of at most ``together`` characters (or one item), with a pass over the
     texts for each group. ``docs`` has ``text``; a null or empty one has an empty
     list. Other columns stay; a column already named ``leaks`` is replaced.
     """
     groups, held = [[]], 0
     for row in items.selectExpr("cast(item_id as bigint)", "text").distinct().toLocalIterator():
-        if len(plain := normalize(row.text)) >= least:
+        if plain := normalize(row.text):
             if groups[-1] and held + len(plain) > together:
                 groups.append([])
                 held = 0
@@ -126,18 +130,18 @@ def add_leaks(docs: DataFrame, items: DataFrame, least: int = 25, together: int
             held += len(plain)
     docs = docs.drop("leaks")
     for group in groups:
-        docs = _add_group(docs, group)
+        docs = _add_group(docs, group, short)
     return docs
 
 
-def _add_group(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def _add_group(docs: DataFrame, items: list[tuple[int, str]], short: int) -> DataFrame:
     held = docs.sparkSession.sparkContext.broadcast(items)
     others = [c for c in docs.columns if c != "leaks"]
 
     def run(batches):
-        if (key := hash(tuple(held.value))) not in _finders:
+        if (key := hash((short, *held.value))) not in _finders:
             _finders.clear()
-            _finders[key] = LeakFinder(held.value)
+            _finders[key] = LeakFinder(held.value, short)
         finder, names = _finders[key], ("item_id", "distance", "start", "stop")
         for batch in slices(batches, "text"):
             found = [[dict(zip(names, leak, strict=True)) for leak in finder.find(t)] for t in batch.column("text").to_pylist()]

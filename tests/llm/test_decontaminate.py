@@ -54,11 +54,20 @@ def test_finds_exactly_the_items_within_their_budgets(spark):
     got = {(r.doc_id, leak.item_id) for r in add_leaks(docs, benchmark).collect() for leak in r.leaks}
     want = {(d, i) for d, text in enumerate(texts) for i, item in items if least_distance(item, normalize(text)) <= len(item) // 20}
     assert 60 < len(want) < 100
+    want.add((2, 102))  # a short item, unchanged
     assert got == want
     # One item for each pass over the texts gives the same.
     assert {(r.doc_id, leak.item_id) for r in add_leaks(docs, benchmark, together=1).collect() for leak in r.leaks} == want
 
 
+def test_short_items_are_found_as_whole_words_only(spark):
+    benchmark = spark.createDataFrame([(1, "2 + 2?"), (2, "Who am I?"), (3, "你好吗")], "item_id long, text string")
+    texts = ["so 2+2 is", "12 2", "2 22", "who am i", "Who am it", "who are i", "he said: 你好吗。", "x你好吗"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, leak.item_id, texts[r.doc_id][leak.start : leak.stop]) for r in add_leaks(docs, benchmark).collect() for leak in r.leaks}
+    assert got == {(0, 1, "2+2"), (3, 2, "who am i"), (6, 3, "你好吗")}
+
+
 def test_spans_cover_the_copies(spark):
     item = "What is the capital of the smallest country in Europe?"
     text = f"Intro: Élan! {item.upper()} And more. {item}"

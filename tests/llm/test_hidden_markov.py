@@ -47,12 +47,10 @@ def test_expected_counts_weigh_all_paths(model):
             start[path[0]] += p
             np.add.at(moves, (path[:-1], path[1:]), p)
             np.add.at(symbols, (s, path), p)
-    pieces = np.zeros((3, 5), "u2")
-    for row, s in zip(pieces, sequences, strict=True):
-        row[: len(s)] = s
-    got = model.expected_counts(pieces, np.array([5, 3, 1]))
+    got = model.expected_counts([np.array(s, "u4") for s in sequences[::-1]])
     assert np.allclose(got[0], start, atol=1e-5) and np.allclose(got[1], moves, atol=1e-5)
     assert np.allclose(got[2], symbols, atol=1e-5)
+    assert math.isclose(got[3], sum(math.log(sum(path_probabilities(model, s).values())) for s in sequences), rel_tol=1e-5)
 
 
 def test_scores_of_texts(spark):

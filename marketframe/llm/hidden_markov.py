@@ -32,6 +32,11 @@ SUMS, OWN = -2, -1  # in place of a part: a block's sums, and its words that no
 COUNTS = "part int, block long, places binary, states binary, sums array<double>"
 
 
+def _planes(tokens: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: high bytes are mostly zero, so this compresses well."""
+    return tokens.view("u1").reshape(-1, 4).T.tobytes()
+
+
 def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
     """Texts as positions in the block's own words, which are sorted by hash, about ``together`` words to a block."""
 
@@ -49,7 +54,7 @@ def _blocks(docs: DataFrame, together: int = 2_000_000) -> DataFrame:
             tokens = place[tokens]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in (
                 ([r[0] for r in rows], pa.list_(pa.int64())), ([r[1] for r in rows], pa.list_(pa.bool_())), ([len(r[2]) for r in rows], pa.list_(pa.int32())),
-                (tokens.tobytes(), pa.binary()), (hashes[order].tobytes(), pa.binary()), (np.bincount(tokens[trained], minlength=len(words)).tobytes(), pa.binary()), (len(words), pa.int64()))],
+                (_planes(tokens), pa.binary()), (hashes[order].tobytes(), pa.binary()), (np.bincount(tokens[trained], minlength=len(words)).tobytes(), pa.binary()), (len(words), pa.int64()))],
                 names=["doc_ids", "held_out", "lengths", "tokens", "words", "uses", "size"])
 
         words[b""] = 0  # the end mark; no word is empty
@@ -120,13 +125,13 @@ class HiddenMarkovModel:
         order = np.argsort([-len(s) for s in sequences], kind="stable")
         lengths = np.array([len(sequences[i]) for i in order])
         flat, firsts = np.concatenate([sequences[i] for i in order]), np.cumsum(lengths) - lengths
-        total, state = np.zeros(len(order)), None
+        total, state, back = np.zeros(len(order)), None, np.ascontiguousarray(self.move.T)
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
         for t, m in enumerate(active):
-            state = (self.start if t == 0 else state[:m] @ self.move) * self.emit[flat[firsts[:m] + t]]
-            size = state.sum(axis=1)
+            state = (back @ state[:, :m] if t else self.start[:, None]) * self.emit.take(flat[firsts[:m] + t], axis=0).T
+            size = state.sum(axis=0)
             total[:m] += np.log(size)
-            state /= size[:, None]
+            state /= size
         out = np.empty(len(order))
         out[order] = total
         return out
@@ -200,16 +205,17 @@ def _vocabulary(blocks: DataFrame, parts: int) -> DataFrame:
         return pa.table([table["part"], table["block"], *cut], names=["part", "block", "total", "places"])
 
     def attach(block: pa.Table, facts: pa.Table) -> pa.Table:
-        facts = facts.sort_by("part")
-        cuts = np.searchsorted(_joined(block["words"], "u8"), limits).tolist()
+        facts, sizes = facts.sort_by("part"), np.zeros(parts, "i8")
+        sizes[facts["part"].to_numpy()] = [len(x) // 4 for x in facts["places"].to_pylist()]
         for name, kind, value in (("total", pa.binary(), _joined(facts["total"], "i8").tobytes()), ("places", pa.binary(), _joined(facts["places"], "i4").tobytes()),
-                                  ("cuts", pa.list_(pa.int32()), cuts)):
+                                  ("cuts", pa.list_(pa.int32()), np.cumsum(sizes)[:-1].tolist())):
             block = block.append_column(name, pa.array([value], kind))
         return block
 
     facts = blocks.select("block", "words", "uses").mapInArrow(ranges, found).groupBy("part").applyInArrow(number, found)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
-    return blocks.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(attach, f"{schema}, total binary, places binary, cuts array<int>")
+    kept = blocks.drop("words", "size")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema)
+    return kept.groupBy("block").cogroup(facts.groupBy("block")).applyInArrow(attach, f"{schema}, total binary, places binary, cuts array<int>")
 
 
 def _arrow(schema: str) -> pa.Schema:
@@ -286,7 +292,8 @@ def _sums(counts: DataFrame) -> Sums:
 
 
 def _texts(block: pa.Table) -> list[np.ndarray]:
-    return np.split(np.frombuffer(block["tokens"][0].as_py(), "u4"), np.cumsum(block["lengths"][0].values.to_numpy())[:-1])
+    tokens = np.ascontiguousarray(np.frombuffer(block["tokens"][0].as_py(), "u1").reshape(4, -1).T).view("u4").ravel()
+    return np.split(tokens, np.cumsum(block["lengths"][0].values.to_numpy())[:-1])
 
 
 def _first_counts(blocks: DataFrame) -> DataFrame:
@@ -295,15 +302,19 @@ def _first_counts(blocks: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                words, known = np.frombuffer(row["words"], "u8"), Words.of(row)
+                known = Words.of(row)
+                part = np.repeat(np.arange(len(known.cuts) + 1, dtype="u8"), np.diff([0, *known.cuts, len(known.total)]))
+                words = np.where(known.places < 0, np.arange(len(part)), known.places).astype("u8") + (part << np.uint64(32))
+                words = (words + np.uint64(1)) * np.uint64(0x9FB21C651E98DF25)
+                words ^= words >> np.uint64(32)
                 mixed = (words[:, None] ^ np.arange(1, STATES + 1, dtype="u8") * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
                 mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
                 deal = -np.log(((mixed >> np.uint64(11)) + 1.0) / 2**53)
                 states = known.uses[:, None] * deal / deal.sum(axis=1, keepdims=True)
-                moves = 1000 * (0.1 / STATES + 0.9 * np.eye(STATES))
+                moves = 1000 * (0.03 / STATES + 0.97 * np.eye(STATES))  # a topic lasts, so states part sooner
                 yield from known.counted(row["block"], np.ones(STATES), moves, states).to_batches()
 
-    return blocks.select("block", "words", "uses", "total", "places", "cuts").mapInArrow(run, COUNTS)
+    return blocks.select("block", "uses", "total", "places", "cuts").mapInArrow(run, COUNTS)
 
 
 def _next_counts(blocks: DataFrame, counts: DataFrame, sums: Sums) -> DataFrame:
@@ -324,12 +335,21 @@ def _next_counts(blocks: DataFrame, counts: DataFrame, sums: Sums) -> DataFrame:
     return blocks.select(*columns).groupBy("block").cogroup(_shared(counts).groupBy("block")).applyInArrow(run, COUNTS)
 
 
-def _written(table: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """The table in a new folder, and its path. Shuffled files go at once, or those of all rounds would add up."""
+def _written(table: DataFrame, name: str, buckets: int = 0) -> tuple[DataFrame, str]:
+    """The table in a new folder, and its path. Shuffled files go at once, or those of all rounds would add up.
+
+    With ``buckets``, rows are dealt to files by ``block``, so that grouping by it needs no shuffle.
+    """
     spark, clean = table.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     path, setting = fresh_work_path(spark, name), spark.conf.get(clean, "false")
     spark.conf.set(clean, "true")
     try:
+        if buckets:
+            name = f"{name}_{path[-12:]}".replace("-", "_")
+            table.write.bucketBy(buckets, "block").option("path", path).saveAsTable(name)
+            saved = spark.table(name)
+            spark.sql(f"drop table {name}")  # the files stay
+            return saved, path
         table.write.parquet(path)
     finally:
         spark.conf.set(clean, setting)
@@ -353,8 +373,9 @@ def score_texts(docs: DataFrame, rounds: int = 27, least_gain: float = 0.03) ->
     """
     spark = docs.sparkSession
     cut, cut_path = _written(_blocks(docs).withColumn("block", F.monotonically_increasing_id()), "word-blocks")  # written, so the ids stay
-    parts = 1 + (cut.agg(F.sum("size")).first()[0] or 0) // 500_000
-    blocks, _ = _written(_vocabulary(cut, parts), "word-blocks")
+    size, n_blocks = cut.agg(F.sum("size"), F.count("*")).first()
+    parts = 1 + (size or 0) // 500_000
+    blocks, _ = _written(_vocabulary(cut, parts), "word-blocks", buckets=min(2 * n_blocks + 1, 100_000))  # Spark's limit
     _remove(spark, cut_path)
     counts, path = _written(_first_counts(blocks), "word-counts")
     sums, gains = _sums(counts), [np.inf]

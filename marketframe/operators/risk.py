@@ -75,14 +75,19 @@ def price_statistics(snapshot: DataFrame, *keys: str, min_closes: int = 10) -> D
         f"CASE WHEN {enough} THEN _v END AS _vol", f"CASE WHEN {enough} THEN {sql_round_half_even('_v * 100', 2)} END AS annualized_volatility", "_ratio")
 
 
+def _closes(snapshot: DataFrame) -> DataFrame:
+    """The recent closes alone, for the checks that need no volumes."""
+    return snapshot.selectExpr("ticker", "price_history", "0L AS latest_volume", "0L AS avg_volume_30d")
+
+
 def price_zscore(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Z-score of the latest close among the recent closes (population deviation)."""
-    return price_statistics(snapshot, "ticker", min_closes=min_closes).selectExpr("ticker", "z", "side", "coalesce(abs(z) > 2, false) AS is_anomaly")
+    return price_statistics(_closes(snapshot), "ticker", min_closes=min_closes).selectExpr("ticker", "z", "side", "coalesce(abs(z) > 2, false) AS is_anomaly")
 
 
 def annualized_volatility(snapshot: DataFrame, min_closes: int = 10) -> DataFrame:
     """Population deviation of the returns inside the recent closes, annualised."""
-    return price_statistics(snapshot, "ticker", min_closes=min_closes).selectExpr(
+    return price_statistics(_closes(snapshot), "ticker", min_closes=min_closes).selectExpr(
         "ticker", "annualized_volatility", "coalesce(_vol > 0.5, false) AS high_volatility", "_vol")
 
 

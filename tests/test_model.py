@@ -69,3 +69,12 @@ def test_early_stopping_fits_once_and_judges_every_round_exactly(spark, tmp_path
         monkeypatch.setattr(mdl, "SCORES_PER_GROUP", size)
         got = {r["round"]: r["auc"] for r in mdl.staged_auc(test, f"{tmp_path}/probe").collect()}
         assert got.keys() == want.keys() and np.allclose([got[n] for n in want], list(want.values()), atol=1e-4)
+
+
+def test_training_uses_all_cores_and_does_not_depend_on_the_files(spark, monkeypatch):
+    train = planted_panel(spark).filter("split = 'train'").cache()
+    one, many = mdl.fit_trees(train.coalesce(1), 3), mdl.fit_trees(train.repartition(7), 3)
+    assert one.toDebugString.split("\n")[1:] == many.toDebugString.split("\n")[1:]
+    monkeypatch.setattr(mdl, "ROWS_PER_TASK", 100)
+    sizes = mdl.spread(train.coalesce(1)).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and sizes.max() < 1.5 * sizes.min()

@@ -107,6 +107,14 @@ def test_similarity_examples():
     assert abs(search.token_set_similarity("tiltnber", "tiltenber foods") - sim("tiltnber", "tiltenber foods")) < 1e-12
 
 
+def test_a_block_of_names_gives_the_similarity_of_each():
+    names = ["tiltenber foods", "foods", "ab cd ab", "日本語 テキスト", "x" * 64, "long name " + "y" * 60, " ", "helionyx compute"]
+    block = search.NameBlock(range(8), [f"t{i}" for i in range(8)], names)
+    for q in ["tiltnber", "foods tilt", "日本 語", "x" * 70, "yyy name", "compute", "cd ab"]:
+        assert list(block.similarities(q)) == [sim(q, n) for n in names], q
+    assert list(block.best("foods", ["t1"], 1, 45.0)[0]) == [0]
+
+
 def test_tiered_match(spark, small_dir, expected):
     _, (tiered, _) = expected
     want = sorted((q, seq, t, s) for q, rows in tiered.items() for seq, t, s in rows)

@@ -48,6 +48,13 @@ def test_planted_signal_is_found(spark):
     assert all(0 <= p <= 1 for p in first.values())
 
 
+def test_calibration_and_metrics_read_stored_scores(spark, tmp_path, monkeypatch):
+    panel, scored, score = planted_panel(spark).cache(), [], mdl.score_panel
+    monkeypatch.setattr(mdl, "score_panel", lambda rows, model: scored.append(rows.count()) or score(rows, model))
+    mdl.train_direction_model(panel, str(tmp_path), max_rounds=2, patience=1)
+    assert scored == [3000] and spark.read.parquet(f"{tmp_path}/scores").count() == 3000
+
+
 def test_early_stopping_fits_once_and_judges_every_round_exactly(spark, tmp_path, monkeypatch):
     panel, fits, fit = planted_panel(spark).cache(), [], mdl.fit_trees
     train, test = panel.filter("split = 'train'"), panel.filter("split = 'test'")

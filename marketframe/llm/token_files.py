@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +102,20 @@ def _ids_of_words(tokenizer: str, dtype: str) -> WordTable:
     return _tables[key]
 
 
+def _encode(texts: pa.Array, table: WordTable) -> tuple[memoryview, list[int]]:
+    """The ids of all texts in one piece of memory, and where each text begins and the last one ends.
+
+    Arrow splits the texts and puts the ids together; Python sees each distinct word once.
+    """
+    split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    table.learn([distinct])
+    ids = pa.array(map(table.__getitem__, distinct), pa.binary()).take(words.indices)
+    _, places, coded = ids.buffers()
+    return memoryview(coded or b""), np.frombuffer(places, "<i4")[split.offsets.to_numpy()].tolist()
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = END) -> DataFrame:
     """Encode every whole text, append ``end`` to each and write the shards below ``folder``.
 
@@ -120,12 +136,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
         name, ids, starts = uuid.uuid4().hex, [], [0]
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in slices(batches, "text"):
-                split = [(t or "").replace("\n", " ").split(" ") for t in batch.column("text").to_pylist()]
-                table.learn(split)
-                for words in split:
-                    coded = b"".join(map(table.__getitem__, words)) + last
-                    out.write(coded)
-                    starts.append(starts[-1] + len(coded) // int(dtype[2]))
+                coded, bounds = _encode(batch.column("text"), table)
+                for a, b in pairwise(bounds):
+                    out.write(coded[a:b])
+                    out.write(last)
+                    starts.append(starts[-1] + (b - a + len(last)) // int(dtype[2]))
                 ids.extend(batch.column("doc_id").to_pylist())
         if not ids:
             files.delete_file(f"{root}/{name}.ids")

@@ -115,6 +115,16 @@ def test_a_block_of_names_gives_the_similarity_of_each():
     assert list(block.best("foods", ["t1"], 1, 45.0)[0]) == [0]
 
 
+def test_names_that_share_tokens_are_compared_together(monkeypatch):
+    ends = ["", " capital", " foods", " foods capital", " abc capital", " zeta", " capital zeta", " a"]
+    names = [f"{'mnopq'[i % 5] * (1 + i % 3)}{i}{end}" for i in range(40) for end in ends] + ["capital", "foods capital", "capital foods"] * 8
+    block, single = search.NameBlock(range(len(names)), names, names), []
+    monkeypatch.setattr(search, "token_set_similarity", lambda q, n: single.append(n) or sim(q, n))
+    for q in ["capital", "zeta", "capitol zeta", "capital fods", "nn capital foods", "a capital zzz", "mm zeta capital a"]:
+        assert list(block.similarities(q)) == [sim(q, n) for n in names], q
+    assert not single
+
+
 def test_tiered_match(spark, small_dir, expected):
     _, (tiered, _) = expected
     want = sorted((q, seq, t, s) for q, rows in tiered.items() for seq, t, s in rows)

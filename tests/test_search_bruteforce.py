@@ -125,6 +125,15 @@ def test_names_that_share_tokens_are_compared_together(monkeypatch):
     assert not single
 
 
+def test_search_texts_are_taken_from_the_log_once(spark, tmp_path):
+    texts = spark.createDataFrame([("Foods",), (" foods",), ("Foods",), ("",), (None,)], "q string")
+    events = texts.selectExpr("1L AS event_id", "1L AS user_id", "timestamp '2025-01-01' AS ts", "timestamp '2025-01-01' AS received_at", "q", "'A' AS ticker")
+    events.write.parquet(f"{tmp_path}/search_log.parquet")
+    queries = discovery._queries(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in queries.collect()) == [(" foods", "foods"), ("Foods", "foods")]
+    assert "FileScan" not in queries._jdf.queryExecution().toString()
+
+
 def test_tiered_match(spark, small_dir, expected):
     _, (tiered, _) = expected
     want = sorted((q, seq, t, s) for q, rows in tiered.items() for seq, t, s in rows)
